@@ -83,9 +83,7 @@ def refresh(spark: SparkSession, root: str, database: str,
                            location or new_run_folder(spark, f"warehouse/{database}"))
     src = Sources(spark, root)
     for name in schemas.SOURCES:
-        table = f"{database}.{name}"
-        catalog.replace_table(spark, table, schemas.SOURCES[name])
-        catalog.append_table(getattr(src, name), table)
+        catalog.load_table(getattr(src, name), f"{database}.{name}")
     catalog.insert_rows(spark, f"{database}.track", list(patches))
     build_star_tables(spark, database)
     catalog.drop_tables(spark, staging_names(database))

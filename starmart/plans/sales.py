@@ -183,14 +183,20 @@ def media_type_revenue(keyed: DataFrame, track: DataFrame, mediatype: DataFrame)
 
 
 def hot_track_daily_sales(keyed: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Daily units of every track on at least ``min_share`` of all dated, tracked lines."""
-    base = keyed.where(F.col("TrackId").isNotNull() & F.col("InvoiceDate").isNotNull())
-    total = base.agg(F.count(F.lit(1))).scalar()
-    hot = (base.groupBy("TrackId").agg(F.count(F.lit(1)).alias("_n"))
+    """Daily units of every track on at least ``min_share`` of all dated, tracked lines.
+
+    Everything derives from one aggregate per (track, day): the hot-track
+    test, the day totals and the grand total are sums over that small table,
+    so the line-level fact is read and shuffled once, and the hot track is
+    combined map-side.
+    """
+    cells = (keyed.where(F.col("TrackId").isNotNull() & F.col("InvoiceDate").isNotNull())
+             .groupBy("TrackId", "InvoiceDate").agg(
+                 F.sum("Quantity").cast("bigint").alias("units"), F.count(F.lit(1)).alias("lines")))
+    total = cells.agg(F.sum("lines")).scalar()
+    hot = (cells.groupBy("TrackId").agg(F.sum("lines").alias("_n"))
            .where(F.col("_n") >= F.lit(min_share) * total).select("TrackId"))
-    cells = base.groupBy("TrackId", "InvoiceDate").agg(
-        F.sum("Quantity").cast("bigint").alias("units"), F.count(F.lit(1)).alias("lines"))
-    days = base.groupBy("InvoiceDate").agg(F.count(F.lit(1)).alias("_day_lines"))
+    days = cells.groupBy("InvoiceDate").agg(F.sum("lines").alias("_day_lines"))
     return (cells.join(hot, "TrackId", "left_semi").join(days, "InvoiceDate")
             .select("TrackId", F.col("InvoiceDate").alias("sale_date"), "units", "lines",
                     (F.col("lines") / F.col("_day_lines")).cast("double").alias("share")))

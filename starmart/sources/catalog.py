@@ -35,6 +35,11 @@ def replace_table(spark: SparkSession, name: str, schema: T.StructType) -> None:
     spark.createDataFrame([], schema).write.mode("overwrite").saveAsTable(name)
 
 
+def load_table(df: DataFrame, name: str) -> None:
+    """Write a typed source table, replacing an older one of that name, in one pass."""
+    df.write.mode("overwrite").saveAsTable(name)
+
+
 def append_table(df: DataFrame, name: str) -> None:
     """Append rows to a stored table, matching columns by name."""
     target = df.sparkSession.table(name)
