@@ -18,6 +18,10 @@ rows. Instead:
 
 The key is offset + position + 1: exactly the numbering of a single global
 ``row_number()`` over the same order.
+
+When rows sharing a key are interchangeable, :func:`numbered_copies` is
+cheaper still: it numbers the per-key counts and expands them, without
+sorting the rows at all.
 """
 
 from __future__ import annotations
@@ -61,3 +65,32 @@ def with_dense_key(df: DataFrame, name: str, order_by: Sequence[Column]) -> Data
         positioned.join(F.broadcast(offsets), "_dk_part")
         .select(*columns, (F.col("_dk_offset") + F.col("_dk_pos") + F.lit(1)).cast("bigint").alias(name))
     )
+
+
+def numbered_copies(df: DataFrame, name: str, key: str, order_by: Sequence[Column],
+                    chunk: int = 1 << 20) -> DataFrame:
+    """Number rows 1..N by ``key`` when rows sharing a key are interchangeable.
+
+    For outputs where every row with the same ``key`` carries the same values
+    (a calendar row per invoice date, say), the rows need not be sorted at
+    all: they are counted per key with a map-side combined aggregate, the
+    counts (one row per distinct key) are numbered in ``order_by`` order, and
+    each key's range of numbers is expanded back into rows. A key holding
+    many rows is expanded in pieces of at most ``chunk`` rows, spread over
+    tasks, so no task generates a hot key's rows alone.
+
+    Returns ``key`` and ``name`` with exactly one row per input row.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_nc_rows"))
+    before = Window.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(key, "_nc_rows",
+                           F.coalesce(F.sum("_nc_rows").over(before), F.lit(0)).alias("_nc_start"))
+    pieces = starts.select(
+        key, "_nc_rows", "_nc_start",
+        F.explode(F.sequence(F.lit(0), F.floor((F.col("_nc_rows") - 1) / chunk).cast("long")))
+        .alias("_nc_piece"))
+    first = (F.col("_nc_start") + F.col("_nc_piece") * chunk + 1).cast("bigint")
+    last = F.least(F.col("_nc_start") + (F.col("_nc_piece") + 1) * chunk,
+                   F.col("_nc_start") + F.col("_nc_rows")).cast("bigint")
+    return (pieces.repartition(key, "_nc_piece")
+            .select(key, F.explode(F.sequence(first, last)).alias(name)))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.functions.columns import trim_space
-from starmart.operators.relational import smallest_per_key
+from starmart.operators.relational import expand_counts, smallest_per_key
 from starmart.session import new_run_folder
 from starmart.sources.catalog import write_new
 from starmart.sources.tables import Sources
@@ -74,10 +74,9 @@ def classify_invoicelines(invoiceline: DataFrame, invoice: DataFrame,
             .when(F.col("_has_invoice").isNull(), "no_invoice")
             .when(F.col("_has_track").isNull(), "no_track"))
     with_rule = checked.select(*LINE_COLUMNS, "dup_count", rule.alias("_rule"))
-    copy_no = F.explode(F.sequence(F.lit(1), F.col("dup_count"))).alias("_copy")
+    copies = expand_counts(with_rule, "dup_count", "_copy")
     reason = F.coalesce(F.col("_rule"), F.when(F.col("_copy") > 1, F.lit("repeat")))
-    return (with_rule.select(*LINE_COLUMNS, "_rule", copy_no)
-            .select(*LINE_COLUMNS, reason.alias("reason")))
+    return copies.select(*LINE_COLUMNS, reason.alias("reason"))
 
 
 def invalid_invoicelines(invoiceline: DataFrame, invoice: DataFrame, track: DataFrame) -> DataFrame:

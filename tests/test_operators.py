@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.graph import connected_components, follow_pointers, weighted_pagerank
 from starmart.operators.itemsets import frequent_itemsets, pair_counts
-from starmart.operators.keys import with_dense_key
+from starmart.operators.keys import numbered_copies, with_dense_key
 from starmart.operators.topn import top_n_per_group
 
 
@@ -134,3 +134,26 @@ def test_frequent_itemsets_and_pairs_equal_brute_force(spark):
     assert got == expected
     pairs = {(r.a, r.b): r.together for r in pair_counts(df, 12).collect()}
     assert pairs == {k: v for k, v in expected.items() if len(k) == 2}
+
+
+@pytest.mark.parametrize("chunk", [1, 7, 1 << 20])
+def test_numbered_copies_equal_global_row_number(spark, chunk):
+    rnd = random.Random(chunk)
+    rows = [(None if i % 13 == 0 else (3 if i % 3 == 0 else rnd.randint(0, 40)),) for i in range(2500)]
+    df = spark.createDataFrame(rows, "k long").repartition(5)
+    def order(row):
+        return (row[0] is None, row[0] or 0, row[1])
+
+    got = sorted((tuple(r) for r in numbered_copies(df, "n", "k", [F.asc_nulls_last("k")],
+                                                    chunk=chunk).collect()), key=order)
+    expected = sorted((tuple(r) for r in df.select(
+        "k", F.row_number().over(Window.orderBy(F.asc_nulls_last("k"))).cast("long").alias("n"))
+        .collect()), key=order)
+    assert got == expected
+
+
+def test_expand_counts_restores_every_copy(spark):
+    from starmart.operators.relational import expand_counts
+    df = spark.createDataFrame([("a", 1), ("b", 5), ("c", 12)], "k string, n long")
+    got = sorted(tuple(r) for r in expand_counts(df, "n", "i", chunk=4).collect())
+    assert got == [("a", 1)] + [("b", i) for i in range(1, 6)] + [("c", i) for i in range(1, 13)]
