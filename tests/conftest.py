@@ -44,6 +44,16 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep every shuffle partition, so small inputs still span several partitions."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    yield
+    spark.conf.set(key, before)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return sf_dir("sf0.001")

@@ -18,12 +18,15 @@ from starmart.operators.topn import top_n_per_group
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 17])
-def test_dense_key_equals_global_row_number(spark, partitions):
+def test_dense_key_equals_global_row_number(spark, uncoalesced, partitions):
     rnd = random.Random(partitions)
     # A third of the rows share one key, and NULL keys are mixed in.
     rows = [(7 if i % 3 == 0 else (None if i % 11 == 0 else rnd.randint(0, 50)), i) for i in range(3000)]
     df = spark.createDataFrame(rows, "k long, v long").repartition(partitions)
-    keyed = with_dense_key(df, "key", [F.asc_nulls_last("k")]).collect()
+    numbered = with_dense_key(df, "key", [F.asc_nulls_last("k")])
+    if partitions > 1:
+        assert numbered.rdd.getNumPartitions() > 1
+    keyed = numbered.collect()
     keys = sorted(r.key for r in keyed)
     assert keys == list(range(1, len(rows) + 1))
     # Every key of a tie group lies in the range a global numbering gives that group.
@@ -137,7 +140,7 @@ def test_frequent_itemsets_and_pairs_equal_brute_force(spark):
 
 
 @pytest.mark.parametrize("chunk", [1, 7, 1 << 20])
-def test_numbered_copies_equal_global_row_number(spark, chunk):
+def test_numbered_copies_equal_global_row_number(spark, uncoalesced, chunk):
     rnd = random.Random(chunk)
     rows = [(None if i % 13 == 0 else (3 if i % 3 == 0 else rnd.randint(0, 40)),) for i in range(2500)]
     df = spark.createDataFrame(rows, "k long").repartition(5)
