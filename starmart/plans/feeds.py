@@ -122,6 +122,40 @@ def peak_sales_hours(staged: DataFrame) -> DataFrame:
                                  F.sum("Total").cast("decimal(20,2)").alias("total_sum")))
 
 
+def delivery_fingerprints(staged: DataFrame) -> DataFrame:
+    """Per delivery of invoice or customer files: kind, line count and a content fingerprint.
+
+    The fingerprint XORs a 64-bit hash of every (line_no, line); it does not
+    depend on row order, and equal deliveries get equal fingerprints.
+    """
+    kind = (F.when(F.col("file_name").startswith(S.INVOICE_PREFIX), "invoices")
+            .when(F.col("file_name").startswith(S.CUSTOMER_PREFIX), "customers"))
+    return (staged.where(kind.isNotNull())
+            .groupBy("file_name", "landed_at").agg(
+                F.first(kind).alias("kind"),
+                F.count(F.lit(1)).alias("lines"),
+                F.count(F.when(F.col("line_no") > 1, 1)).alias("data_lines"),
+                F.bit_xor(F.xxhash64("line_no", "line")).alias("_fingerprint")))
+
+
+def redelivered_files(staged: DataFrame) -> DataFrame:
+    """Files delivered more than once: how often, when, and whether every copy is the same."""
+    return (delivery_fingerprints(staged).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.min("landed_at").alias("first_landed_at"),
+        F.max("landed_at").alias("last_landed_at"),
+        (F.countDistinct("lines", "_fingerprint") == 1).alias("same_lines"))
+        .where(F.col("deliveries") >= 2))
+
+
+def delivery_delays(staged: DataFrame) -> DataFrame:
+    """Per delivery: the file's business date and how many days later it landed."""
+    fdate = file_date("file_name")
+    return delivery_fingerprints(staged).select(
+        "file_name", "landed_at", "kind", fdate.alias("file_date"),
+        F.datediff(F.to_date("landed_at"), fdate).cast("int").alias("delay_days"), "data_lines")
+
+
 # ---------------------------------------------------------------- merges
 
 
@@ -272,6 +306,14 @@ def staged_load_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return staged_load_audit(Sources(spark, root).staged_lines)
 
 
+def redelivered_files_job(spark: SparkSession, root: str) -> DataFrame:
+    return redelivered_files(Sources(spark, root).staged_lines)
+
+
+def delivery_delays_job(spark: SparkSession, root: str) -> DataFrame:
+    return delivery_delays(Sources(spark, root).staged_lines)
+
+
 def late_feed_rows_job(spark: SparkSession, root: str) -> DataFrame:
     return late_feed_rows(Sources(spark, root).staged_lines)
 

@@ -227,3 +227,25 @@ def test_rejected_lines_keep_text_and_reason(landing):
     assert bad.where(F.col("reason").isNull() | F.col("line").isNull()).count() == 0
     assert set(r.reason for r in bad.select("reason").distinct().collect()) <= {
         "empty", "bad_quoting", *[f"bad_{c}" for c in schemas.INVOICE.fieldNames()]}
+
+
+def test_redelivered_files_and_delays(landing):
+    df, rows = landing
+    deliveries = {}
+    for file_name, line_no, line, landed_at in rows:
+        if file_name.startswith(("invoices_", "customers_")):
+            deliveries.setdefault(file_name, {}).setdefault(landed_at, set()).add((line_no, line))
+    expected = []
+    for name, by_time in deliveries.items():
+        if len(by_time) >= 2:
+            contents = list(by_time.values())
+            expected.append((name, len(by_time), min(by_time), max(by_time),
+                             all(c == contents[0] for c in contents)))
+    assert_same_rows(spark_rows(feeds.redelivered_files(df)), norm_rows(expected))
+    delays = []
+    for name, by_time in deliveries.items():
+        fdate = dt.datetime.strptime(re.search(r"_(\d{8})\.csv$", name).group(1), "%Y%m%d").date()
+        for when, lines in by_time.items():
+            delays.append((name, when, "invoices" if name.startswith("invoices_") else "customers",
+                           fdate, (when.date() - fdate).days, sum(1 for n, _ in lines if n > 1)))
+    assert_same_rows(spark_rows(feeds.delivery_delays(df)), norm_rows(delays))
