@@ -129,15 +129,24 @@ def source_key_profile(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _distinct_by_invoice(df: DataFrame) -> DataFrame:
+    """Exact repeated rows once, hash-partitioned on InvoiceId.
+
+    De-duplicating within the InvoiceId partitioning lets the per-invoice
+    aggregates and joins that follow reuse it instead of shuffling again.
+    """
+    return df.where(F.col("InvoiceId").isNotNull()).repartition("InvoiceId").dropDuplicates()
+
+
 def invoice_total_reconciliation(invoice: DataFrame, invoiceline: DataFrame) -> DataFrame:
     """Invoices whose stated total is NULL or differs from the sum of their lines."""
-    lines = (invoiceline.where(F.col("InvoiceId").isNotNull()).dropDuplicates()
+    lines = (_distinct_by_invoice(invoiceline)
              .groupBy("InvoiceId").agg(
                  F.sum(F.when(F.col("UnitPrice").isNotNull() & F.col("Quantity").isNotNull(),
                               F.col("UnitPrice") * F.col("Quantity").cast("decimal(20,0)")))
                  .alias("_sum"),
                  F.count(F.lit(1)).alias("line_count")))
-    heads = invoice.where(F.col("InvoiceId").isNotNull()).dropDuplicates()
+    heads = _distinct_by_invoice(invoice)
     joined = heads.join(lines, "InvoiceId", "left").select(
         "InvoiceId", "Total",
         F.coalesce(F.col("_sum"), F.lit(0)).cast(SUM).alias("lines_total"),
@@ -149,8 +158,7 @@ def invoice_total_reconciliation(invoice: DataFrame, invoiceline: DataFrame) ->
 def invoice_size_distribution(invoice: DataFrame, invoiceline: DataFrame) -> DataFrame:
     """How many invoices have 0, 1, 2, ... distinct lines."""
     ids = invoice.select("InvoiceId").where(F.col("InvoiceId").isNotNull()).distinct()
-    sizes = (invoiceline.where(F.col("InvoiceId").isNotNull()).dropDuplicates()
-             .groupBy("InvoiceId").agg(F.count(F.lit(1)).alias("_n")))
+    sizes = _distinct_by_invoice(invoiceline).groupBy("InvoiceId").agg(F.count(F.lit(1)).alias("_n"))
     return (ids.join(sizes, "InvoiceId", "left")
             .groupBy(F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("line_count"))
             .agg(F.count(F.lit(1)).alias("invoices")))
