@@ -13,6 +13,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Where jobs that must materialise tables write them; defaults to the checkpoint folder.
+OUTPUT_CONF = "spark.starmart.output.dir"
 
 # Settings every job relies on: UTC so time-of-day text never shifts with a
 # local zone, and adaptive execution so joins and shuffles re-plan on real sizes.
@@ -59,6 +61,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         "no shared checkpoint folder: set spark.checkpoint.dir on the session")
 
 
+def output_root(spark: SparkSession) -> str:
+    """Shared folder for materialised tables: ``spark.starmart.output.dir`` or the checkpoint folder."""
+    configured = spark.conf.get(OUTPUT_CONF, None)
+    return configured.rstrip("/") if configured else f"{checkpoint_root(spark)}/starmart"
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder below the shared checkpoint folder for one job run."""
-    return f"{checkpoint_root(spark)}/starmart/{purpose}/{uuid.uuid4().hex}"
+    """A fresh, unique folder below the shared output folder for one job run."""
+    return f"{output_root(spark)}/{purpose}/{uuid.uuid4().hex}"
