@@ -13,12 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import checkpoint_root
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+from starmart.session import cut_lineage
 
 
 def follow_pointers(parents: DataFrame) -> DataFrame:
@@ -35,7 +30,7 @@ def follow_pointers(parents: DataFrame) -> DataFrame:
         "node", F.col("parent").alias("nxt"),
         F.when(F.col("parent").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("bigint").alias("dist"),
         F.coalesce(F.col("parent"), F.col("node")).alias("last"))
-    state = _cut(state)
+    state = cut_lineage(state)
     n = state.count()
     rounds = max(1, math.ceil(math.log2(max(n, 2)))) + 1
     for _ in range(rounds):
@@ -44,7 +39,7 @@ def follow_pointers(parents: DataFrame) -> DataFrame:
         ahead = state.select(F.col("node").alias("_y"), F.col("nxt").alias("_y_nxt"),
                              F.col("dist").alias("_y_dist"), F.col("last").alias("_y_last"))
         moving = F.col("nxt").isNotNull()
-        state = _cut(state.join(ahead, F.col("nxt") == F.col("_y"), "left").select(
+        state = cut_lineage(state.join(ahead, F.col("nxt") == F.col("_y"), "left").select(
             "node",
             F.when(moving, F.col("_y_nxt")).alias("nxt"),
             F.when(moving, F.col("dist") + F.col("_y_dist")).otherwise(F.col("dist")).alias("dist"),
@@ -63,12 +58,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     """
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = _cut(both)
-    labels = _cut(vertices.select("id", F.col("id").alias("label")).distinct())
+    both = cut_lineage(both)
+    labels = cut_lineage(vertices.select("id", F.col("id").alias("label")).distinct())
     for _ in range(max_rounds):
         offers = (both.join(labels.withColumnRenamed("id", "src"), "src")
                   .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("_offer")))
-        updated = _cut(labels.join(offers, "id", "left").select(
+        updated = cut_lineage(labels.join(offers, "id", "left").select(
             "id", F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label"),
             (F.col("_offer") < F.col("label")).alias("_changed")))
         changed = updated.where(F.col("_changed")).limit(1).count()
@@ -92,11 +87,11 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
     directed = edges.select(F.col("a").alias("u"), F.col("b").alias("v"), "w").unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v"), "w"))
     totals = directed.groupBy("u").agg(F.sum("w").alias("_W"))
-    transitions = _cut(directed.join(totals, "u")
+    transitions = cut_lineage(directed.join(totals, "u")
                        .select("u", "v", (F.col("w") / F.col("_W")).cast("double").alias("p")))
     nodes = transitions.select(F.col("u").alias("node")).distinct()
     n = nodes.count()
-    scores = _cut(nodes.select("node", F.lit(1.0 / n).alias("score")))
+    scores = cut_lineage(nodes.select("node", F.lit(1.0 / n).alias("score")))
 
     def step(current: DataFrame) -> DataFrame:
         # Every node has a neighbour, so every node receives a share.
@@ -110,8 +105,8 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
         current = scores
         for _ in range(block - 1):
             current = step(current)
-        before = _cut(current)
-        after = _cut(step(before))
+        before = cut_lineage(current)
+        after = cut_lineage(step(before))
         done += block
         change = (after.join(before.withColumnRenamed("score", "_old"), "node")
                   .agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0])

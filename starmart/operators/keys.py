@@ -31,7 +31,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.session import checkpoint_root
+from starmart.session import cut_lineage
 
 _POSITION_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -43,8 +43,6 @@ def with_dense_key(df: DataFrame, name: str, order_by: Sequence[Column]) -> Data
     order among themselves. Spell the null order into ``order_by``
     (for example ``F.asc_nulls_last("id")``).
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)  # fail early, and register the shared folder with the context
     columns = df.columns
     spread = F.xxhash64(*[F.col(c) for c in columns]).alias("_dk_spread")
     positioned = (
@@ -54,7 +52,7 @@ def with_dense_key(df: DataFrame, name: str, order_by: Sequence[Column]) -> Data
         .withColumn("_dk_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_BITS)))
         .drop("_dk_spread")
     )
-    positioned = positioned.checkpoint(eager=True)
+    positioned = cut_lineage(positioned)
 
     before = Window.orderBy("_dk_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (

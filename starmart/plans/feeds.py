@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.functions import columns as C
-from starmart.session import checkpoint_root, new_run_folder
+from starmart.session import cut_lineage, new_run_folder
 from starmart.sources import catalog
 from starmart.sources import staged as S
 from starmart.sources.tables import Sources
@@ -71,8 +71,7 @@ def write_in_place(df: DataFrame, table: str) -> DataFrame:
     cuts its lineage to the table, so the overwrite never reads what it is
     replacing.
     """
-    checkpoint_root(df.sparkSession)
-    df.checkpoint(eager=True).write.mode("overwrite").saveAsTable(table)
+    cut_lineage(df).write.mode("overwrite").saveAsTable(table)
     return df.sparkSession.table(table)
 
 
@@ -271,7 +270,7 @@ class IncrementalInvoiceLoad:
                 .join(self.loaded_names(), "file_name", "left_anti"))
         lines = S.data_lines(staged.join(todo, ["file_name", "landed_at"], "left_semi"),
                              S.INVOICE_PREFIX)
-        parsed = S.parse_lines(lines, schemas.INVOICE).checkpoint(eager=True)
+        parsed = cut_lineage(S.parse_lines(lines, schemas.INVOICE))
         result = S.split_result(parsed, schemas.INVOICE)
         for df, path in ((result.accepted, self.target), (result.rejected, self.quarantine)):
             (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -351,7 +350,7 @@ def customer_scd0_append_job(spark: SparkSession, root: str) -> DataFrame:
     first = latest_per_key(customer_feed(src.staged_lines), "CustomerId", CUSTOMER_COLUMNS,
                            first=True)
     new = first.join(spark.table(table).select("CustomerId"), "CustomerId", "left_anti")
-    catalog.append_table(new.checkpoint(eager=True), table)
+    catalog.append_table(cut_lineage(new), table)
     return spark.table(table)
 
 

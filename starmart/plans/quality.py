@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.functions.columns import trim_space
 from starmart.operators.relational import expand_counts, smallest_per_key
-from starmart.session import new_run_folder
+from starmart.session import cut_lineage, new_run_folder
 from starmart.sources.catalog import write_new
 from starmart.sources.tables import Sources
 
@@ -211,8 +211,7 @@ def dedupe_invoicelines_job(spark: SparkSession, root: str) -> DataFrame:
 def invalid_invoicelines_job(spark: SparkSession, root: str) -> DataFrame:
     src = Sources(spark, root)
     folder = new_run_folder(spark, "invalid_invoicelines")
-    classified = classify_invoicelines(src.invoiceline, src.invoice, src.track) \
-        .checkpoint(eager=True)
+    classified = cut_lineage(classify_invoicelines(src.invoiceline, src.invoice, src.track))
     write_new(classified.where(F.col("reason").isNull()).drop("reason"), f"{folder}/clean")
     write_new(classified.where(F.col("reason").isNotNull()), f"{folder}/quarantine")
     return spark.read.parquet(f"{folder}/quarantine")

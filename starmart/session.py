@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Where jobs that must materialise tables write them; defaults to the checkpoint folder.
@@ -70,3 +70,14 @@ def output_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the shared output folder for one job run."""
     return f"{output_root(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` with a reliable checkpoint in the shared checkpoint folder.
+
+    Later stages read the written rows instead of recomputing the plan, so a
+    lost executor never replays a long lineage, and a non-deterministic step
+    (a sort order, a partition index) is fixed once.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
