@@ -8,7 +8,8 @@ never silently double a table).
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 from functools import reduce
 
@@ -39,6 +40,18 @@ REFERENCE_TRACK_PATCH = (
 )
 
 
+def run_concurrently(steps: Sequence[Callable[[], None]], workers: int = 4) -> None:
+    """Submit independent Spark writes from a few threads so small jobs overlap.
+
+    Each step is an ordinary Spark action; the scheduler runs their tasks side
+    by side. The first failure is raised once every step has finished.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(step) for step in steps]
+    for future in futures:
+        future.result()
+
+
 def staging_names(database: str) -> list[str]:
     """Staging copies a cleanup drops; they need not exist."""
     return [f"{database}.{name}_staging" for name in schemas.SOURCES]
@@ -58,8 +71,9 @@ def build_star_tables(spark: SparkSession, database: str) -> None:
         "dim_track": lambda: star.dim_track(t("track"), t("album"), t("artist"), t("genre"),
                                             t("mediatype"), t("playlisttrack"), t("playlist")),
     }
-    for name in STAR_TABLES:
-        catalog.create_table_as(builds[name](), f"{database}.{name}")
+    run_concurrently([
+        (lambda name=name: catalog.create_table_as(builds[name](), f"{database}.{name}"))
+        for name in STAR_TABLES])
 
 
 def row_counts(spark: SparkSession, database: str, names: Sequence[str]) -> DataFrame:
@@ -82,8 +96,9 @@ def refresh(spark: SparkSession, root: str, database: str,
     catalog.reset_database(spark, database,
                            location or new_run_folder(spark, f"warehouse/{database}"))
     src = Sources(spark, root)
-    for name in schemas.SOURCES:
-        catalog.load_table(getattr(src, name), f"{database}.{name}")
+    run_concurrently([
+        (lambda name=name: catalog.load_table(getattr(src, name), f"{database}.{name}"))
+        for name in schemas.SOURCES])
     catalog.insert_rows(spark, f"{database}.track", list(patches))
     build_star_tables(spark, database)
     catalog.drop_tables(spark, staging_names(database))
