@@ -77,6 +77,9 @@ def numbered_copies(df: DataFrame, name: str, key: str, order_by: Sequence[Colum
     many rows is expanded in pieces of at most ``chunk`` rows, spread over
     tasks, so no task generates a hot key's rows alone.
 
+    The counts are numbered by a window in one partition, so use this where
+    the number of distinct keys is bounded (calendar dates, not customer ids).
+
     Returns ``key`` and ``name`` with exactly one row per input row.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_nc_rows"))

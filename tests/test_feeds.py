@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, norm_rows, sf_dir, spark_rows
 from starmart import schemas
-from starmart.plans import feeds
+from starmart.plans import feeds, quality
 from starmart.session import new_run_folder
+from starmart.sources import catalog
 from starmart.sources import staged as S
 from starmart.sources.tables import Sources
 
@@ -134,3 +135,30 @@ def test_incremental_load_resumes_without_loss_or_doubling(spark, src):
     loader.run(staged)
     loader.run(staged)
     assert_same_rows(spark_rows(loader.table()), norm_rows(tuple(r) for r in expected))
+
+
+def test_stored_merges_rerun_to_the_same_table(spark, src):
+    catalog.reset_database(spark, "merge_rerun", new_run_folder(spark, "merge_rerun"))
+    src.invoice.write.saveAsTable("merge_rerun.invoice")
+    once = feeds.write_in_place(
+        feeds.invoice_upsert(spark.table("merge_rerun.invoice"), src.staged_lines),
+        "merge_rerun.invoice")
+    first = spark_rows(once)
+    again = feeds.write_in_place(
+        feeds.invoice_upsert(spark.table("merge_rerun.invoice"), src.staged_lines),
+        "merge_rerun.invoice")
+    assert_same_rows(spark_rows(again), first)
+
+
+def test_source_key_profile_matches_python(spark, src):
+    expected = []
+    for name, df in src.all().items():
+        rows = [tuple(r) for r in df.collect()]
+        ids = [r[0] for r in rows]
+        counts = {}
+        for i in ids:
+            if i is not None:
+                counts[i] = counts.get(i, 0) + 1
+        expected.append((name, len(rows), sum(1 for i in ids if i is None), len(counts),
+                         sum(1 for c in counts.values() if c > 1), len(rows) - len(set(rows))))
+    assert_same_rows(spark_rows(quality.source_key_profile(src.all())), norm_rows(expected))
