@@ -74,7 +74,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                      max_rounds: int = 1000, block: int = 20) -> DataFrame:
+                      max_rounds: int = 1000, block: int = 5) -> DataFrame:
     """Random-walk centrality on an undirected weighted graph.
 
     ``edges`` has ``a, b, w`` (one row per undirected edge). The score solves
@@ -89,9 +89,13 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
     totals = directed.groupBy("u").agg(F.sum("w").alias("_W"))
     transitions = cut_lineage(directed.join(totals, "u")
                        .select("u", "v", (F.col("w") / F.col("_W")).cast("double").alias("p")))
-    nodes = transitions.select(F.col("u").alias("node")).distinct()
-    n = nodes.count()
-    scores = cut_lineage(nodes.select("node", F.lit(1.0 / n).alias("score")))
+    n = totals.count()
+    # Start from the walk's stationary point without teleports (weighted degree
+    # over total weight): on an undirected graph it is close to the answer, so
+    # far fewer rounds are needed than from a uniform start.
+    total_weight = totals.agg(F.sum("_W")).scalar()
+    scores = cut_lineage(totals.select(F.col("u").alias("node"),
+                                       (F.col("_W") / total_weight).alias("score")))
 
     def step(current: DataFrame) -> DataFrame:
         # Every node has a neighbour, so every node receives a share.
