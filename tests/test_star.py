@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck, duck_rows, spark_rows
+from conftest import assert_same_rows, duck, duck_rows, sf_dir, spark_rows
 from starmart.plans import reports, star
 from starmart.sources.tables import Sources
 
@@ -81,3 +81,23 @@ def test_build_jobs_write_and_read_back(spark, small_dir):
     assert df.count() == star.fact_sales(Sources(spark, small_dir).invoiceline,
                                          Sources(spark, small_dir).invoice).count()
     assert df.where(F.col("Total_Category").isNull()).count() == 0
+
+
+def test_line_keys_equal_a_global_numbering(spark, uncoalesced):
+    root = sf_dir("sf0.01")
+    got = star.surrogate_key_lines(Sources(spark, root).invoiceline)
+    assert got.columns == ["line_key", "InvoiceLineId", "InvoiceId", "TrackId", "UnitPrice",
+                           "Quantity"]
+    con = duck(root)
+    expected = con.execute("""
+        SELECT InvoiceId, InvoiceLineId, min(n), max(n), count(*) FROM (
+            SELECT InvoiceId, InvoiceLineId, row_number() OVER (
+                ORDER BY InvoiceId ASC NULLS LAST, InvoiceLineId ASC NULLS LAST) AS n
+            FROM invoiceline) GROUP BY ALL""").fetchall()
+    ranges = {(r[0], r[1]): (r[2], r[3], r[4]) for r in expected}
+    seen = {}
+    for r in got.select("InvoiceId", "InvoiceLineId", "line_key").collect():
+        lo, hi, _ = ranges[(r.InvoiceId, r.InvoiceLineId)]
+        assert lo <= r.line_key <= hi
+        seen.setdefault((r.InvoiceId, r.InvoiceLineId), set()).add(r.line_key)
+    assert {k: len(v) for k, v in seen.items()} == {k: v[2] for k, v in ranges.items()}
