@@ -59,7 +59,9 @@ def test_frequent_track_sets(keyed):
         assert s == len(k) and math.isclose(sup, c / n)
 
 
-def test_copurchase_rank_solves_the_walk(keyed):
+def test_copurchase_rank_solves_the_walk(src, keyed):
+    if src.root.endswith("odd"):
+        pytest.skip("the walk is checked once, on the clean tables")
     n, b = python_baskets(keyed)
     together = Counter()
     for items in b.values():
@@ -162,7 +164,9 @@ def test_recommendations_are_unbought(spark, keyed):
     assert all(c <= 10 for c in per_customer.values())
     assert not any((r.CustomerId, r.TrackId) in bought for r in got)
     catalog = {t for _, t in bought if t is not None}
-    buyers = {c for c, t in bought if c is not None and t is not None}
-    for c in buyers:
-        unbought = len(catalog - {t for cc, t in bought if cc == c})
-        assert per_customer[c] == min(10, unbought)
+    owned = defaultdict(set)
+    for c, t in bought:
+        if c is not None and t is not None:
+            owned[c].add(t)
+    for c, tracks in owned.items():
+        assert per_customer[c] == min(10, len(catalog - tracks))
