@@ -6,7 +6,7 @@ nothing are expected. These jobs measure them and set bad rows aside.
 Scale notes. Repeated rows are counted with a grouped ``count`` (combined
 map-side) instead of a window over each group, so a row copied millions of
 times is summed, never sorted in one task; copies are re-expanded from the
-count only where the output needs one row per input row. Reference checks
+count only where the output needs one row per input row. Referential checks
 count each distinct child value once before joining the parent keys.
 """
 

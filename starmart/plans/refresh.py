@@ -25,7 +25,7 @@ from starmart.sources.tables import Sources
 STAR_TABLES = ("dim_date", "dim_time", "dim_employee", "dim_customer", "fact_sales", "dim_track")
 
 # The row the original load inserts by hand into the track table after its file load.
-REFERENCE_TRACK_PATCH = (
+ORIGINAL_TRACK_PATCH = (
     {
         "TrackId": 3412,
         "Name": '"Eine Kleine Nachtmusik" Serenade In G, K. 525: I. Allegro',
@@ -124,4 +124,4 @@ def insert_patch_rows_job(spark: SparkSession, root: str) -> DataFrame:
     catalog.reset_database(spark, database, new_run_folder(spark, f"warehouse/{database}"))
     catalog.replace_table(spark, f"{database}.track", schemas.TRACK)
     catalog.append_table(Sources(spark, root).track, f"{database}.track")
-    return insert_patch_rows(spark, f"{database}.track", REFERENCE_TRACK_PATCH)
+    return insert_patch_rows(spark, f"{database}.track", ORIGINAL_TRACK_PATCH)
