@@ -3,6 +3,10 @@
 Playlist 1 holds over a quarter of all memberships, so per-playlist counts
 are built from distinct (playlist, track) pairs and grouped aggregates, which
 Spark combines map-side; no step sorts one playlist's tracks in one task.
+
+Each ``<name>_job(spark, root)`` reads the source tables below ``root`` and
+returns the result of the function it is named after, as a lazy DataFrame
+(jobs whose result must be stored write it first and return the stored copy).
 """
 
 from __future__ import annotations

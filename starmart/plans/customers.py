@@ -7,6 +7,10 @@ day), a table bounded by the calendar rather than by a customer's invoice
 count, so even a customer holding a large share of invoices sorts at most a
 few thousand days. Global values such as the latest invoice date are scalar
 subqueries, not cross joins.
+
+Each ``<name>_job(spark, root)`` reads the source tables below ``root`` and
+returns the result of the function it is named after, as a lazy DataFrame
+(jobs whose result must be stored write it first and return the stored copy).
 """
 
 from __future__ import annotations

@@ -10,6 +10,10 @@ map-side instead of being sorted in one task. Per-delivery lookups (earliest
 delivery of a file, file dates) are small aggregates joined back; adaptive
 execution broadcasts them when they are small and splits skewed partitions
 when they are not.
+
+Each ``<name>_job(spark, root)`` reads the source tables below ``root`` and
+returns the result of the function it is named after, as a lazy DataFrame
+(jobs whose result must be stored write it first and return the stored copy).
 """
 
 from __future__ import annotations

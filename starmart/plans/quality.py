@@ -8,6 +8,10 @@ map-side) instead of a window over each group, so a row copied millions of
 times is summed, never sorted in one task; copies are re-expanded from the
 count only where the output needs one row per input row. Referential checks
 count each distinct child value once before joining the parent keys.
+
+Each ``<name>_job(spark, root)`` reads the source tables below ``root`` and
+returns the result of the function it is named after, as a lazy DataFrame
+(jobs whose result must be stored write it first and return the stored copy).
 """
 
 from __future__ import annotations

@@ -4,6 +4,10 @@ A rerun with the same inputs leaves identical tables: the namespace is
 emptied first, sources are rewritten, and each star table is created fresh
 (creation fails if the table already exists, so a half-reset namespace can
 never silently double a table).
+
+Each ``<name>_job(spark, root)`` reads the source tables below ``root`` and
+returns the result of the function it is named after, as a lazy DataFrame
+(jobs whose result must be stored write it first and return the stored copy).
 """
 
 from __future__ import annotations

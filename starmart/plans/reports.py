@@ -12,6 +12,10 @@ side is first reduced to one row per join key with its row count, and the
 report sums the products of the counts. The totals are identical to counting
 the joined rows, but no row explosion is shuffled, and a hot key is combined
 map-side instead of landing in one task.
+
+Each ``<name>_job(spark, root)`` reads the source tables below ``root`` and
+returns the result of the function it is named after, as a lazy DataFrame
+(jobs whose result must be stored write it first and return the stored copy).
 """
 
 from __future__ import annotations

@@ -13,6 +13,10 @@ Scale notes. Revenue-type reports first aggregate the fact per TrackId and
 only then join the per-track totals to the catalog, so the hot track (a
 tenth of all lines) is summed by partial aggregation and the catalog join
 sees one row per track instead of one per line.
+
+Each ``<name>_job(spark, root)`` reads the source tables below ``root`` and
+returns the result of the function it is named after, as a lazy DataFrame
+(jobs whose result must be stored write it first and return the stored copy).
 """
 
 from __future__ import annotations
