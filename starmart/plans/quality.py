@@ -134,12 +134,13 @@ def source_key_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def _distinct_by_invoice(df: DataFrame) -> DataFrame:
-    """Exact repeated rows once, hash-partitioned on InvoiceId.
+    """Exact repeated rows with a non-NULL InvoiceId, once.
 
-    De-duplicating within the InvoiceId partitioning lets the per-invoice
-    aggregates and joins that follow reuse it instead of shuffling again.
+    Rows are de-duplicated by hashing whole rows, so an invoice holding a huge
+    share of all lines is spread over many tasks; the per-invoice aggregate
+    that follows is combined map-side.
     """
-    return df.where(F.col("InvoiceId").isNotNull()).repartition("InvoiceId").dropDuplicates()
+    return df.where(F.col("InvoiceId").isNotNull()).dropDuplicates()
 
 
 def invoice_total_reconciliation(invoice: DataFrame, invoiceline: DataFrame) -> DataFrame:

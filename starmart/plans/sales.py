@@ -43,15 +43,15 @@ KEYED_COLUMNS = ("InvoiceLineId", "InvoiceId", "TrackId", "CustomerId", "Support
 def keyed_lines(invoiceline: DataFrame, invoice: DataFrame, buyer: DataFrame) -> DataFrame:
     """Distinct lines joined to each distinct invoice row of their InvoiceId.
 
-    Both sides are hash-partitioned on InvoiceId once; the de-duplication and
-    the join then reuse that partitioning, so each side is shuffled a single
-    time. Lines without an invoice drop out. Besides the keyed-fact columns
-    this carries InvoiceDate and BillingCountry for the reports built on it.
+    Exact repeats are removed by hashing whole rows, which spreads even an
+    invoice holding a huge share of all lines over many tasks; the join on
+    InvoiceId that follows is left to the planner, whose adaptive skew
+    handling splits a hot invoice's partition. Lines without an invoice drop
+    out. Besides the keyed-fact columns this carries InvoiceDate and
+    BillingCountry for the reports built on it.
     """
-    lines = (invoiceline.where(F.col("InvoiceId").isNotNull())
-             .repartition("InvoiceId").dropDuplicates())
-    headers = (invoice.where(F.col("InvoiceId").isNotNull())
-               .repartition("InvoiceId").dropDuplicates()
+    lines = invoiceline.where(F.col("InvoiceId").isNotNull()).dropDuplicates()
+    headers = (invoice.where(F.col("InvoiceId").isNotNull()).dropDuplicates()
                .select("InvoiceId", "CustomerId", "InvoiceDate", "Total", "BillingCountry"))
     reps = smallest_per_key(buyer, "CustomerId", ["SupportRepId"])
     return (lines.join(headers, "InvoiceId")
