@@ -11,7 +11,7 @@ returns the result of the function it is named after, as a lazy DataFrame
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.relational import smallest_per_key
@@ -77,6 +77,25 @@ def track_length_buckets(track: DataFrame) -> DataFrame:
                  F.avg("Bytes").cast("double").alias("avg_bytes")))
 
 
+def playlist_genre_profile(playlisttrack: DataFrame, track: DataFrame, genre: DataFrame) -> DataFrame:
+    """Each playlist's distinct existing tracks per genre and the genre's share of them.
+
+    A track's genre is its smallest non-NULL GenreId; tracks without one form
+    the NULL genre. The playlist totals are a window over the per-(playlist,
+    genre) counts, a table bounded by the number of genres per playlist.
+    """
+    genre_of = smallest_per_key(track, "TrackId", ["GenreId"])
+    names = smallest_per_key(genre, "GenreId", ["Name"], ["Genre"])
+    cells = (playlisttrack.where(F.col("PlaylistId").isNotNull() & F.col("TrackId").isNotNull())
+             .select("PlaylistId", "TrackId").distinct()
+             .join(genre_of, "TrackId")
+             .groupBy("PlaylistId", "GenreId").agg(F.count(F.lit(1)).alias("tracks")))
+    total = F.sum("tracks").over(Window.partitionBy("PlaylistId"))
+    return (cells.join(names, "GenreId", "left")
+            .select("PlaylistId", "GenreId", "Genre", "tracks",
+                    (F.col("tracks") / total).cast("double").alias("share")))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -95,5 +114,10 @@ def artist_catalog_size_job(spark: SparkSession, root: str) -> DataFrame:
     return artist_catalog_size(src.artist, src.album, src.track)
 
 
+def playlist_genre_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    return playlist_genre_profile(src.playlisttrack, src.track, src.genre)
+
+
 def track_length_buckets_job(spark: SparkSession, root: str) -> DataFrame:
     return track_length_buckets(Sources(spark, root).track)

@@ -51,6 +51,7 @@ JOBS = {
     "playlist_stats": catalog_reports.playlist_stats_job,
     "artist_catalog_size": catalog_reports.artist_catalog_size_job,
     "track_length_buckets": catalog_reports.track_length_buckets_job,
+    "playlist_genre_profile": catalog_reports.playlist_genre_profile_job,
     "playlist_similarity": baskets.playlist_similarity_job,
     "track_co_purchase_pairs": baskets.track_co_purchase_pairs_job,
 }
