@@ -239,6 +239,29 @@ def customer_scd2(buyer: DataFrame, staged: DataFrame) -> DataFrame:
                     F.col("valid_to").isNull().alias("is_current")))
 
 
+def customer_change_summary(history: DataFrame) -> DataFrame:
+    """Per customer of a type-2 history: versions, changed attributes, first and last change.
+
+    Versions are ordered by ``valid_from`` (initial versions first, among
+    themselves by their values); an attribute counts as changed when it
+    differs from the previous version's (NULLs equal). The window runs over
+    one customer's versions, at most one per delivery.
+    """
+    attrs = [c for c in CUSTOMER_COLUMNS if c != "CustomerId"]
+    order = Window.partitionBy("CustomerId").orderBy(
+        F.asc_nulls_first("valid_from"), *[F.asc_nulls_first(c) for c in attrs])
+    first = F.lag(F.lit(1)).over(order).isNull()
+    changed = F.filter(F.array(*[
+        F.when(~first & ~F.col(c).eqNullSafe(F.lag(c).over(order)), F.lit(c)) for c in attrs]),
+        lambda x: x.isNotNull())
+    steps = history.select("CustomerId", "valid_from", changed.alias("_changed"))
+    return steps.groupBy("CustomerId").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_changed")))).alias("changed_columns"),
+        F.min("valid_from").alias("first_change"),
+        F.max("valid_from").alias("last_change"))
+
+
 # ---------------------------------------------------------------- incremental load
 
 
@@ -366,6 +389,11 @@ def customer_scd2_history_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def customer_change_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    return customer_change_summary(customer_scd2(src.buyer, src.staged_lines))
+
+
 def feed_incremental_load_job(spark: SparkSession, root: str) -> DataFrame:
     loader = IncrementalInvoiceLoad(spark, new_run_folder(spark, "feed_incremental_load"))
     loader.run(Sources(spark, root).staged_lines)

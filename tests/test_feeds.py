@@ -162,3 +162,28 @@ def test_source_key_profile_matches_python(spark, src):
         expected.append((name, len(rows), sum(1 for i in ids if i is None), len(counts),
                          sum(1 for c in counts.values() if c > 1), len(rows) - len(set(rows))))
     assert_same_rows(spark_rows(quality.source_key_profile(src.all())), norm_rows(expected))
+
+
+def test_customer_change_summary_matches_python(src):
+    history = feeds.customer_scd2(src.buyer, src.staged_lines).collect()
+    attrs = CUS[1:]
+    by_id = {}
+    for r in history:
+        by_id.setdefault(r.CustomerId, []).append(r)
+
+    def order(r):
+        return (r.valid_from is not None, r.valid_from or 0,
+                tuple((r[c] is not None, r[c] or "") if not isinstance(r[c], int)
+                      else (True, str(r[c]).zfill(20)) for c in attrs))
+
+    expected = []
+    for cid, versions in by_id.items():
+        versions.sort(key=order)
+        changed = set()
+        for prev, cur in zip(versions, versions[1:]):
+            changed |= {c for c in attrs if prev[c] != cur[c]}
+        starts = [v.valid_from for v in versions if v.valid_from is not None]
+        expected.append((cid, len(versions), sorted(changed),
+                         min(starts) if starts else None, max(starts) if starts else None))
+    got = feeds.customer_change_summary(feeds.customer_scd2(src.buyer, src.staged_lines))
+    assert_same_rows(spark_rows(got), norm_rows(expected))
