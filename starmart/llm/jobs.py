@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import (byte_bpe, chat_format, host_trust, license_scan, personal_data, quality_rules, source_mixing,
+from starmart.llm import (byte_bpe, chat_format, host_trust, jaccard_join, license_scan, personal_data, quality_rules, source_mixing,
                           token_counts)
 from starmart.llm.text import whole
 from starmart.session import cut_lineage
@@ -91,3 +91,9 @@ def chat_digests(rows: DataFrame) -> DataFrame:
 def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which pages the URL rules and the link graph allow."""
     return host_trust.judged(_table(spark, sf_dir, "pages"))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's number of shingles and the group of near-copies that it belongs to."""
+    found = jaccard_join.groups(_table(spark, sf_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("group").alias("component_id"))
