@@ -49,7 +49,7 @@ def follow_pointers(parents: DataFrame) -> DataFrame:
                         F.when(~cycle, F.col("last")).alias("root"), cycle.alias("cycle"))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex id of its connected component.
 
     ``vertices`` has column ``id``; ``edges`` has ``src`` and ``dst`` (either
@@ -60,7 +60,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     both = cut_lineage(both)
     labels = cut_lineage(vertices.select("id", F.col("id").alias("label")).distinct())
-    for _ in range(max_rounds):
+    while True:
         offers = (both.join(labels.withColumnRenamed("id", "src"), "src")
                   .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("_offer")))
         updated = cut_lineage(labels.join(offers, "id", "left").select(
@@ -69,19 +69,19 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.select("id", "label")
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                      max_rounds: int = 1000, block: int = 5) -> DataFrame:
+                      block: int = 5) -> DataFrame:
     """Random-walk centrality on an undirected weighted graph.
 
     ``edges`` has ``a, b, w`` (one row per undirected edge). The score solves
     score(v) = (1 - d)/N + d * sum_u score(u) * w(u, v) / W(u), where W(u) is
     the total weight at u. Rounds run lazily in blocks of ``block``; after
     each block the scores are checkpointed and the L1 change of the block's
-    last round is measured, stopping below ``tol``. Every node has an edge,
+    last round is measured, stopping below ``tol``: the damping shrinks every
+    change, so the rounds do end. Every node has an edge,
     so the scores sum to 1.
     """
     directed = edges.select(F.col("a").alias("u"), F.col("b").alias("v"), "w").unionByName(
@@ -104,17 +104,14 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
                 .agg((F.lit((1 - damping) / n)
                       + F.lit(damping) * F.sum(F.col("score") * F.col("p"))).alias("score")))
 
-    done = 0
-    while done < max_rounds:
+    while True:
         current = scores
         for _ in range(block - 1):
             current = step(current)
         before = cut_lineage(current)
         after = cut_lineage(step(before))
-        done += block
         change = (after.join(before.withColumnRenamed("score", "_old"), "node")
                   .agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0])
         scores = after
         if change is None or change < tol:
-            break
-    return scores
+            return scores

@@ -31,6 +31,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.relational import spread
 from starmart.session import cut_lineage
 
 _POSITION_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the row index in its low 33 bits
@@ -93,5 +94,5 @@ def numbered_copies(df: DataFrame, name: str, key: str, order_by: Sequence[Colum
     first = (F.col("_nc_start") + F.col("_nc_piece") * chunk + 1).cast("bigint")
     last = F.least(F.col("_nc_start") + (F.col("_nc_piece") + 1) * chunk,
                    F.col("_nc_start") + F.col("_nc_rows")).cast("bigint")
-    return (pieces.repartition(key, "_nc_piece")
+    return (spread(pieces, key, "_nc_piece")
             .select(key, F.explode(F.sequence(first, last)).alias(name)))

@@ -58,20 +58,23 @@ def project(df: DataFrame, mapping: dict[str, Column | str]) -> DataFrame:
 def expand_counts(df: DataFrame, count: str, index: str, chunk: int = 1 << 20) -> DataFrame:
     """One row per unit of ``count``, numbered 1..count in ``index``.
 
-    Rows with at most ``chunk`` copies are expanded where they are. A row
-    with more is cut into pieces of ``chunk`` copies that are spread over
-    tasks before they are expanded, so re-expanding a row repeated millions
-    of times never falls to a single task, and the common small counts pay
-    no shuffle.
+    Every row is cut into pieces of at most ``chunk`` copies, and the pieces are
+    spread over tasks before they are expanded, so re-expanding a row repeated
+    millions of times never falls to a single task.
     """
     keep = [c for c in df.columns if c != count]
-    small = (df.where(F.col(count) <= chunk)
-             .select(*keep, F.explode(F.sequence(F.lit(1).cast("bigint"),
-                                                 F.col(count).cast("bigint"))).alias(index)))
-    pieces = df.where(F.col(count) > chunk).select(*keep, count, F.explode(
+    pieces = df.select(*keep, count, F.explode(
         F.sequence(F.lit(0), F.floor((F.col(count) - 1) / chunk).cast("long"))).alias("_xc_piece"))
     first = (F.col("_xc_piece") * chunk + 1).cast("bigint")
     last = F.least((F.col("_xc_piece") + 1) * chunk, F.col(count)).cast("bigint")
-    large = (pieces.repartition(*keep, "_xc_piece")
-             .select(*keep, F.explode(F.sequence(first, last)).alias(index)))
-    return small.unionByName(large)
+    return (spread(pieces, *keep, "_xc_piece")
+            .select(*keep, F.explode(F.sequence(first, last)).alias(index)))
+
+
+def spread(df: DataFrame, *columns: str) -> DataFrame:
+    """Deal rows over the session's shuffle partitions by ``columns``.
+
+    The number is stated, so adaptive execution doesn't merge partitions that are
+    small now and grow in the next step.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)

@@ -23,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart import schemas
 from starmart.functions import columns as C
@@ -269,9 +270,10 @@ class IncrementalInvoiceLoad:
     """Restartable load of staged invoice files into a target folder.
 
     Each file name is loaded once, from its earliest delivery; later deliveries
-    of a loaded name are skipped even if their lines differ. Accepted rows and
-    quarantined lines are written partitioned by file name with dynamic
-    partition overwrite, and the ledger of loaded names is appended only after
+    of a loaded name are skipped even if their lines differ. A delivery may come in
+    several batches: its lines are added batch by batch. Accepted rows and
+    quarantined lines are written partitioned by file name and batch with dynamic
+    partition overwrite, and the ledger of loaded deliveries is appended only after
     both writes commit. A run stopped anywhere is simply run again: a file
     whose rows were written but not yet recorded is rewritten in place, never
     doubled, and recorded files are never reloaded.
@@ -283,30 +285,43 @@ class IncrementalInvoiceLoad:
         self.quarantine = f"{folder}/quarantine"
         self.ledger = f"{folder}/ledger"
 
-    def loaded_names(self) -> DataFrame:
+    def loaded(self) -> DataFrame:
+        """The ledger: each loaded delivery with the batches that brought its lines."""
         try:
-            return self.spark.read.parquet(self.ledger).select("file_name")
+            return self.spark.read.parquet(self.ledger).select("file_name", "landed_at", "batch")
         except AnalysisException as exc:
             if exc.getCondition() != "PATH_NOT_FOUND":
                 raise
             # Before the first run there is no ledger: nothing is loaded yet.
-            return self.spark.createDataFrame([], "file_name string")
-
-    def run(self, staged: DataFrame) -> None:
-        todo = (earliest_deliveries(staged, S.INVOICE_PREFIX)
-                .join(self.loaded_names(), "file_name", "left_anti"))
+            return self.spark.createDataFrame([], "file_name string, landed_at timestamp_ntz, batch bigint")
+
+    def run(self, staged: DataFrame, batch: int = 0) -> None:
+        """Load what is new in ``staged``; a repeated ``batch`` adds nothing to what it loaded before."""
+        known = self.loaded().groupBy("file_name").agg(
+            F.min("landed_at").alias("_landed"), F.collect_set("batch").alias("_batches"))
+        todo = cut_lineage(
+            earliest_deliveries(staged, S.INVOICE_PREFIX).join(known, "file_name", "left")
+            .where(F.col("_landed").isNull()
+                   | (F.col("_landed") == F.col("landed_at")) & ~F.array_contains("_batches", batch))
+            .select("file_name", "landed_at", F.lit(batch).cast("bigint").alias("batch")))
         lines = S.data_lines(staged.join(todo, ["file_name", "landed_at"], "left_semi"),
                              S.INVOICE_PREFIX)
         parsed = cut_lineage(S.parse_lines(lines, schemas.INVOICE))
         result = S.split_result(parsed, schemas.INVOICE)
         for df, path in ((result.accepted, self.target), (result.rejected, self.quarantine)):
-            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("file_name").parquet(path))
+            (df.withColumn("batch", F.lit(batch).cast("bigint"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("file_name", "batch").parquet(path))
         todo.withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(self.ledger)
 
-    def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.target).select(
-            "file_name", "line_no", "landed_at", *INVOICE_COLUMNS)
+    def table(self, batch: int | None = None) -> DataFrame:
+        """Accepted rows of all batches, or of one. Before any row is accepted the table is empty."""
+        schema = T.StructType([
+            T.StructField("line_no", T.LongType()), T.StructField("landed_at", T.TimestampNTZType()),
+            *schemas.INVOICE.fields, T.StructField("file_name", T.StringType()), T.StructField("batch", T.LongType())])
+        rows = self.spark.read.schema(schema).parquet(self.target)
+        rows = rows if batch is None else rows.where(F.col("batch") == batch)
+        return rows.select("file_name", "line_no", "landed_at", *INVOICE_COLUMNS)
 
 
 # ---------------------------------------------------------------- jobs

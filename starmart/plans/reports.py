@@ -123,75 +123,3 @@ def report_employees_by_title_job(spark: SparkSession, root: str) -> DataFrame:
 
 def report_track_lengths_job(spark: SparkSession, root: str) -> DataFrame:
     return track_lengths(star.dim_track_from(Sources(spark, root)))
-
-
-# ---------------------------------------------------------------- reference SQL
-
-TOP_ARTISTS_SQL = f"""
-WITH fact_sales AS ({star.FACT_SALES_SQL}),
-dim_track AS ({star.DIM_TRACK_SQL}),
-matched AS (
-    SELECT artist.Name AS Artist
-    FROM fact_sales
-    JOIN dim_track ON dim_track.TrackId = fact_sales.InvoiceLineId
-    JOIN artist ON artist.Name = dim_track.Artist
-)
-SELECT Artist, count(*) AS Total
-FROM matched
-GROUP BY Artist
-ORDER BY Total DESC, Artist ASC
-LIMIT 10
-"""
-
-SALES_BY_YEAR_SQL = f"""
-WITH fact_sales AS ({star.FACT_SALES_SQL}),
-dim_date AS ({star.DIM_DATE_SQL}),
-matched AS (
-    SELECT dim_date.year AS Year, fact_sales.Total
-    FROM fact_sales
-    JOIN dim_date ON dim_date.dim_dateID = fact_sales.InvoiceLineId
-)
-SELECT Year, CAST(sum(Total) AS DECIMAL(20,2)) AS TotalSales
-FROM matched
-GROUP BY Year
-ORDER BY TotalSales DESC NULLS FIRST, Year ASC NULLS LAST
-LIMIT 5
-"""
-
-GENRE_SALES_SQL = f"""
-WITH fact_sales AS ({star.FACT_SALES_SQL}),
-dim_track AS ({star.DIM_TRACK_SQL}),
-matched AS (
-    SELECT genre.Name AS Genre, fact_sales.Total, dim_track.TrackId
-    FROM fact_sales
-    JOIN dim_track ON dim_track.TrackId = fact_sales.InvoiceLineId
-    JOIN genre ON genre.Name = dim_track.Genre
-)
-SELECT Genre, CAST(sum(Total) AS DECIMAL(20,2)) AS TotalSales, count(TrackId) AS NumberOfTracks
-FROM matched
-GROUP BY Genre
-ORDER BY TotalSales DESC NULLS FIRST, Genre ASC
-"""
-
-CUSTOMERS_BY_COUNTRY_SQL = """
-SELECT Country, count(CustomerId) AS num_customers
-FROM buyer
-GROUP BY Country
-ORDER BY num_customers DESC, Country ASC NULLS LAST
-LIMIT 10
-"""
-
-EMPLOYEES_BY_TITLE_SQL = """
-SELECT Title, count(*) AS EmployeeCount
-FROM employee
-GROUP BY Title
-ORDER BY EmployeeCount DESC, Title ASC NULLS LAST
-"""
-
-TRACK_LENGTHS_SQL = f"""
-WITH dim_track AS ({star.DIM_TRACK_SQL})
-SELECT Milliseconds, count(*) AS SongCount
-FROM dim_track
-GROUP BY Milliseconds
-ORDER BY SongCount DESC, Milliseconds ASC NULLS LAST
-"""

@@ -35,14 +35,16 @@ from pyspark.sql import types as T
 from starmart import schemas
 
 # One CSV field: a quoted field (doubled quotes inside) or an unquoted field
-# holding neither a comma nor a quote.
-FIELD_PATTERN = r'"(?:[^"]|"")*"|[^,"]*'
-LINE_PATTERN = rf"^(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN}))*$"
-TOKEN_PATTERN = rf"(?:^|,)({FIELD_PATTERN})"
+# holding neither a comma nor a quote. Possessive repeats keep long fields and
+# lines from recursing. Both patterns below read the line with a comma before it,
+# so that every field, an empty first one too, follows a comma.
+FIELD_PATTERN = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
+LINE_PATTERN = rf"\A(?:,(?:{FIELD_PATTERN}))++\z"
+TOKEN_PATTERN = rf",({FIELD_PATTERN})"
 
-ID_PATTERN = r"^[+-]?[0-9]+$"
-DATE_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
-MONEY_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+ID_PATTERN = r"\A[+-]?[0-9]+\z"
+DATE_PATTERN = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
+MONEY_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 NULL_MARKER = "\\N"
 
@@ -62,7 +64,7 @@ class LoadResult:
 
 def field_values(line: Column) -> Column:
     """The line's fields as an array of strings, unquoted, NULL markers resolved."""
-    tokens = F.regexp_extract_all(line, F.lit(TOKEN_PATTERN), 1)
+    tokens = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(TOKEN_PATTERN), 1)
 
     def unquote(tok: Column) -> Column:
         inner = F.regexp_replace(tok.substr(F.lit(2), F.length(tok) - 2), '""', '"')
@@ -108,7 +110,7 @@ def parse_lines(lines: DataFrame, schema: T.StructType, keep: Sequence[str] = LI
     typed = [typed_field(raw, f.dataType) for raw, f in zip(raws, fields)]
 
     reason = F.when(F.col("line") == "", F.lit("empty")) \
-        .when(~F.col("line").rlike(LINE_PATTERN), F.lit("bad_quoting"))
+        .when(~F.concat(F.lit(","), F.col("line")).rlike(LINE_PATTERN), F.lit("bad_quoting"))
     for raw, value, f in zip(raws, typed, fields):
         if _kind(f.dataType) != "text":
             reason = reason.when(raw.isNotNull() & value.isNull(), F.lit(f"bad_{f.name}"))

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the test tables.
+"""Shared fixtures: one local Spark session and the smallest test tables.
 
 The folder holding the ``sf0.001``, ``sf0.01`` and ``sf0.1`` table sets comes
 from the TEST_DATA_DIR environment variable.
@@ -6,25 +6,14 @@ from the TEST_DATA_DIR environment variable.
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 from starmart.session import SESSION_DEFAULTS
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(scale: str = "sf0.001") -> str:
-    return os.path.join(data_root(), scale)
+from table_checks import sf_dir
 
 
 @pytest.fixture(scope="session")
@@ -57,50 +46,3 @@ def uncoalesced(spark):
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return sf_dir("sf0.001")
-
-
-def duck(root: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with every Parquet table below ``root`` as a view."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in sorted(os.listdir(root)):
-        if name.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{root}/{name}')")
-    return con
-
-
-def norm_value(v):
-    if isinstance(v, decimal.Decimal):
-        return float(v)
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, (list, tuple)):
-        return tuple(norm_value(x) for x in v)
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    return v
-
-
-def norm_rows(rows) -> list[tuple]:
-    return [tuple(norm_value(v) for v in row) for row in rows]
-
-
-def sort_key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
-
-
-def spark_rows(df) -> list[tuple]:
-    return norm_rows(tuple(r) for r in df.collect())
-
-
-def duck_rows(con, sql: str) -> list[tuple]:
-    return norm_rows(con.execute(sql).fetchall())
-
-
-def assert_same_rows(actual, expected, ordered: bool = False):
-    if not ordered:
-        actual = sorted(actual, key=sort_key)
-        expected = sorted(expected, key=sort_key)
-    assert len(actual) == len(expected), (len(actual), len(expected))
-    for a, e in zip(actual, expected):
-        assert a == e, (a, e)

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from conftest import sf_dir
+from table_checks import sf_dir
 from starmart.plans import baskets, customers, models, sales
 from starmart.sources.tables import Sources
 

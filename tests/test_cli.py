@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import sf_dir
+from table_checks import sf_dir
 from starmart.__main__ import main, resolve
 from starmart.plans import reports
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, norm_rows, sf_dir, spark_rows
+from table_checks import assert_same_rows, norm_rows, sf_dir, spark_rows
 from starmart import schemas
 from starmart.plans import feeds, quality
 from starmart.session import new_run_folder
@@ -128,10 +128,10 @@ def test_incremental_load_resumes_without_loss_or_doubling(spark, src):
     # A stopped run: rows of the next files were written but the ledger was not updated.
     stopped = staged.where(F.col("landed_at") > cut)
     todo = feeds.earliest_deliveries(stopped, S.INVOICE_PREFIX).join(
-        loader.loaded_names(), "file_name", "left_anti")
+        loader.loaded(), "file_name", "left_anti")
     partial = S.load_staged_invoices(stopped.join(todo, ["file_name", "landed_at"], "left_semi"))
-    (partial.accepted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_name").parquet(loader.target))
+    (partial.accepted.withColumn("batch", F.lit(0)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("file_name", "batch").parquet(loader.target))
     loader.run(staged)
     loader.run(staged)
     assert_same_rows(spark_rows(loader.table()), norm_rows(tuple(r) for r in expected))

@@ -8,7 +8,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from table_checks import sf_dir
 from starmart.operators.keys import with_dense_key
 from starmart.plans import baskets, catalog_reports, customers, feeds, quality, reports, sales, star
 from starmart.sources.tables import Sources

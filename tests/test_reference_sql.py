@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck, duck_rows, sf_dir, spark_rows
+from table_checks import assert_same_rows, duck, duck_rows, sf_dir, spark_rows
 from starmart.plans import baskets, catalog_reports, customers, quality, sales
 from starmart.plans import sql as reference
 
@@ -28,7 +28,6 @@ JOBS = {
     "monthly_sales": sales.monthly_sales_job,
     "sales_by_country": sales.sales_by_country_job,
     "refunds_by_month": sales.refunds_by_month_job,
-    "invoice_total_bands": sales.invoice_total_bands_job,
     "weekday_sales": sales.weekday_sales_job,
     "rolling_7day_sales": sales.rolling_7day_sales_job,
     "dim_date_distinct": sales.dim_date_distinct_job,

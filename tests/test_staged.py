@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conftest import assert_same_rows, norm_rows, sf_dir, spark_rows
+from table_checks import assert_same_rows, norm_rows, sf_dir, spark_rows
 from starmart import schemas
 from starmart.plans import feeds
 from starmart.sources import staged as S
@@ -249,3 +249,14 @@ def test_redelivered_files_and_delays(landing):
             delays.append((name, when, "invoices" if name.startswith("invoices_") else "customers",
                            fdate, (when.date() - fdate).days, sum(1 for n, _ in lines if n > 1)))
     assert_same_rows(spark_rows(feeds.delivery_delays(df)), norm_rows(delays))
+
+
+def test_fields_bind_by_position_and_nothing_is_trimmed(spark):
+    schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.StringType()),
+                           T.StructField("c", T.DecimalType(10, 2))])
+    long = "x" * 1_000_000
+    lines = [",7,5.00", ",,", "1,b,5.00\r", '1,"b"\r,5.00', f'1,"{long}",5.00', "," * 100_000, '"1","a""b,",2']
+    got = S.parse_lines(spark.createDataFrame([(x,) for x in lines], "line string"), schema, keep=()).collect()
+    assert [(r["a"], r["b"], r["c"] and float(r["c"]), r["reason"]) for r in got] == [
+        (None, "7", 5.0, None), (None, None, None, None), (1, "b", None, "bad_c"), (1, "b", 5.0, "bad_quoting"),
+        (1, long, 5.0, None), (None, None, None, None), (1, 'a"b,', 2.0, None)]

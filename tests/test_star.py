@@ -1,11 +1,11 @@
-"""The star builds and the six reports against their reference SQL."""
+"""Column types and plans of the star builds and the six reports."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck, duck_rows, sf_dir, spark_rows
+from table_checks import assert_same_rows, duck, duck_rows, sf_dir, spark_rows
 from starmart.plans import reports, star
 from starmart.sources.tables import Sources
 
@@ -20,53 +20,6 @@ def con(small_dir):
     return duck(small_dir)
 
 
-def test_dim_date_matches_sql(src, con):
-    assert_same_rows(spark_rows(star.dim_date(src.invoice)), duck_rows(con, star.DIM_DATE_SQL))
-
-
-def test_dim_time_matches_sql(src, con):
-    assert_same_rows(spark_rows(star.dim_time(src.invoice)), duck_rows(con, star.DIM_TIME_SQL))
-
-
-@pytest.mark.parametrize("build,sql,table,key,id_col", [
-    (star.dim_employee, star.DIM_EMPLOYEE_SQL, "employee", "dim_idEmployee", "EmployeeId"),
-    (star.dim_customer, star.DIM_CUSTOMER_SQL, "buyer", "dim_CustomerId", "CustomerId"),
-])
-def test_people_dimensions_match_sql(src, con, build, sql, table, key, id_col):
-    got = build(getattr(src, table))
-    expected = con.execute(sql).df()
-    # Rows tied on the id may take their numbers in any order, so compare the
-    # attributes and the (id, key) pairs separately.
-    attrs = [c for c in got.columns if c != key]
-    assert_same_rows(spark_rows(got.select(*attrs)),
-                     [tuple(r) for r in duck_rows(con, f"SELECT {', '.join(attrs)} FROM ({sql})")])
-    assert_same_rows(spark_rows(got.select(id_col, key)),
-                     duck_rows(con, f"SELECT {id_col}, {key} FROM ({sql})"))
-    keys = sorted(r[0] for r in got.select(key).collect())
-    assert keys == list(range(1, len(expected) + 1))
-
-
-def test_fact_sales_matches_sql(src, con):
-    assert_same_rows(spark_rows(star.fact_sales(src.invoiceline, src.invoice)),
-                     duck_rows(con, star.FACT_SALES_SQL))
-
-
-def test_dim_track_matches_sql(src, con):
-    assert_same_rows(spark_rows(star.dim_track_from(src)), duck_rows(con, star.DIM_TRACK_SQL))
-
-
-@pytest.mark.parametrize("job,sql", [
-    (reports.report_top_artists_job, reports.TOP_ARTISTS_SQL),
-    (reports.report_sales_by_year_job, reports.SALES_BY_YEAR_SQL),
-    (reports.report_genre_sales_job, reports.GENRE_SALES_SQL),
-    (reports.report_customers_by_country_job, reports.CUSTOMERS_BY_COUNTRY_SQL),
-    (reports.report_employees_by_title_job, reports.EMPLOYEES_BY_TITLE_SQL),
-    (reports.report_track_lengths_job, reports.TRACK_LENGTHS_SQL),
-])
-def test_reports_match_sql_in_order(spark, small_dir, con, job, sql):
-    assert_same_rows(spark_rows(job(spark, small_dir)), duck_rows(con, sql), ordered=True)
-
-
 def test_report_schemas(spark, small_dir):
     df = reports.report_genre_sales_job(spark, small_dir)
     assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == [
