@@ -88,8 +88,16 @@ DOT = _BRACKETED.format(r"(?:dot|\.)") + r"|(?<=[a-z0-9]) dot (?=[a-z0-9])"
 DISGUISE = re.compile(
     rf"(?P<digits>\b(?:plus[ -])?{_DIGIT}(?:[ ,.-]{{1,2}}{_DIGIT}){{6,}}\b)|(?P<at>{AT})|(?P<dot>{DOT})", re.IGNORECASE)
 LOOK_ALIKE = re.compile("[" + "".join(map(chr, PLAIN)) + "]")
-# What a text must hold for the second reading to differ: few texts do.
-HINT = re.compile(r"[\[({<]\s?(?:at|@|dot|\.)\s?[\])}>]| dot |(?:" + _DIGIT + r"[ ,.-]{1,2}){6}", re.IGNORECASE)
+BRACKETS = re.compile(r"[\[({<]\s?(?:at|@|dot|\.)\s?[\])}>]")
+
+
+def may_hide(text: str) -> bool:
+    """Whether the second reading can differ from the text: quick to tell, and false for most texts."""
+    lowered = text.lower()
+    if " dot " in lowered or BRACKETS.search(lowered) or not text.isascii() and LOOK_ALIKE.search(text):
+        return True
+    words = lowered.replace("-", " ").replace(",", " ").replace(".", " ").split()
+    return sum(map(SPELLED.__contains__, words)) >= 6
 
 
 def undisguised(text: str) -> tuple[str, list[int], list[int], list[Span]]:
@@ -144,7 +152,7 @@ def find(text: str) -> tuple[list[list[Span]], list[list[Span]]]:
     """Spans by kind, in code points with the end left out: the plain ones, and all with the disguised ones."""
     plain = [list(FINDERS[kind](text)) for kind in KINDS]
     every = [set(spans) for spans in plain]
-    if HINT.search(text) or not text.isascii() and LOOK_ALIKE.search(text):
+    if may_hide(text):
         for kind, start, end in disguised(text):
             every[KINDS.index(kind)].add((start, end))
     return plain, [sorted(spans) for spans in every]
