@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 # How a text is split before encoding: endings, then letters, digits or signs with one space before, then white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-MOST_WORDS = 1_000_000  # kept for reuse in each Python worker
+MOST_WORDS = MOST_PAIRS = 300_000  # kept for reuse in each Python worker
 NEVER = 1 << 60  # above every rank
 
 
@@ -100,6 +101,8 @@ class PrefixEncoder:
                 done += 1
         if done < len(data):
             raise ValueError("the vocabulary lacks some bytes of the text")
+        if len(pairs) > MOST_PAIRS:
+            pairs.clear()
         return last
 
     def walk(self, last: list[int]) -> list[int]:
@@ -179,7 +182,14 @@ def _column(spark: SparkSession, path: str, returns: str, of_ids) -> object:
 
 def encoded(spark: SparkSession, text: Column, path: str) -> Column:
     """The ids of each text as ``array<int>``. NULL and empty texts have none."""
-    return _column(spark, path, "array<int>", lambda ids, _: pa.array((x.tolist() for x in ids), pa.list_(pa.int32())))(text)
+    def lists(texts: Iterator[array], _: PrefixEncoder) -> pa.Array:
+        ids, ends = array("I"), [0]
+        for x in texts:
+            ids.extend(x)
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.asarray(ids).view(np.int32)))
+
+    return _column(spark, path, "array<int>", lists)(text)
 
 
 def round_trip(spark: SparkSession, text: Column, path: str) -> Column:
