@@ -240,6 +240,46 @@ def customer_scd2(buyer: DataFrame, staged: DataFrame) -> DataFrame:
                     F.col("valid_to").isNull().alias("is_current")))
 
 
+def daily_sales(invoice: DataFrame) -> DataFrame:
+    """Distinct invoice rows and the sum of their totals per date; rows without a date form one of their own."""
+    return invoice.dropDuplicates().groupBy(F.col("InvoiceDate").alias("sale_date")).agg(
+        F.count(F.lit(1)).alias("invoices"), F.coalesce(F.sum("Total"), F.lit(0)).cast("decimal(20,2)").alias("total"))
+
+
+def restated_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Dates whose figures differ between two states of :func:`daily_sales`, with both figures."""
+    def side(days: DataFrame, name: str) -> DataFrame:
+        return days.select("sale_date", *[
+            (F.col(c) if name == state else F.lit(0).cast(days.schema[c].dataType)).alias(f"{c}_{state}")
+            for c in ("invoices", "total") for state in ("before", "after")])
+
+    figures = ["invoices_before", "invoices_after", "total_before", "total_after"]
+    both = side(before, "before").unionByName(side(after, "after")).groupBy("sale_date").agg(
+        *[F.sum(c).cast("bigint" if c.startswith("invoices") else "decimal(20,2)").alias(c) for c in figures])
+    return (both.where("invoices_before != invoices_after or total_before != total_after")
+            .withColumn("difference", (F.col("total_after") - F.col("total_before")).cast("decimal(20,2)")))
+
+
+PLACE_COLUMNS = ("City", "State", "Country", "PostalCode")
+
+
+def invoice_customer_as_of(invoice: DataFrame, history: DataFrame) -> DataFrame:
+    """Each distinct invoice row with its customer's place of residence when its date began.
+
+    Versions of one customer that are valid at the same time (repeated first rows)
+    count as one, with the smallest value of each column, so an invoice never doubles.
+    """
+    versions = history.groupBy(F.col("CustomerId").alias("_id"), "valid_from", "valid_to").agg(
+        *[F.min(c).alias(c) for c in PLACE_COLUMNS])
+    day = F.col("InvoiceDate").cast("timestamp_ntz")
+    valid = ((F.col("CustomerId") == F.col("_id")) & day.isNotNull()
+             & (F.col("valid_from").isNull() | (F.col("valid_from") <= day))
+             & (F.col("valid_to").isNull() | (F.col("valid_to") > day)))
+    return invoice.dropDuplicates().join(versions, valid, "left").select(
+        "InvoiceId", "CustomerId", "InvoiceDate", "Total", F.col("_id").isNotNull().alias("found"),
+        *PLACE_COLUMNS, "valid_from")
+
+
 def customer_change_summary(history: DataFrame) -> DataFrame:
     """Per customer of a type-2 history: versions, changed attributes, first and last change.
 
@@ -327,20 +367,36 @@ class IncrementalInvoiceLoad:
 # ---------------------------------------------------------------- jobs
 
 
-def _quarantined(spark: SparkSession, result: S.LoadResult, purpose: str) -> DataFrame:
-    """Write the rejected lines to a fresh quarantine folder; return the accepted rows."""
-    catalog.write_new(result.rejected, f"{new_run_folder(spark, purpose)}/quarantine")
-    return result.accepted
+def _loaded(spark: SparkSession, lines: DataFrame, prefix: str, schema: T.StructType, purpose: str) -> DataFrame:
+    """Accepted rows of staged files; the rejected lines stay in the run's folder."""
+    parsed = S.parse_lines(S.data_lines(lines, prefix), schema)
+    return S.stored(parsed, schema, new_run_folder(spark, purpose)).accepted
+
+
+def _loaded_invoices(spark: SparkSession, root: str, purpose: str) -> DataFrame:
+    return _loaded(spark, Sources(spark, root).staged_lines, S.INVOICE_PREFIX, schemas.INVOICE, purpose)
 
 
 def load_staged_invoices_job(spark: SparkSession, root: str) -> DataFrame:
-    return _quarantined(spark, S.load_staged_invoices(Sources(spark, root).staged_lines),
-                        "load_staged_invoices")
+    return _loaded_invoices(spark, root, "load_staged_invoices")
 
 
 def load_staged_customers_job(spark: SparkSession, root: str) -> DataFrame:
-    return _quarantined(spark, S.load_staged_customers(Sources(spark, root).staged_lines),
-                        "load_staged_customers")
+    return _loaded(spark, Sources(spark, root).staged_lines, S.CUSTOMER_PREFIX, schemas.CUSTOMER, "load_staged_customers")
+
+
+def daily_sales_restatement_job(spark: SparkSession, root: str) -> DataFrame:
+    before = Sources(spark, root).invoice
+    feed = _loaded_invoices(spark, root, "daily_sales_restatement/lines")
+    after = daily_sales(upsert_latest(before, feed, "InvoiceId", INVOICE_COLUMNS))
+    folder = new_run_folder(spark, "daily_sales_restatement")
+    catalog.write_new(after, folder)
+    return restated_days(daily_sales(before), spark.read.schema(after.schema).parquet(folder))
+
+
+def invoice_customer_as_of_job(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    return invoice_customer_as_of(src.invoice, customer_scd2(src.buyer, src.staged_lines))
 
 
 def staged_load_audit_job(spark: SparkSession, root: str) -> DataFrame:
@@ -373,10 +429,8 @@ def _stored(spark: SparkSession, database: str, name: str, df: DataFrame) -> str
 def invoice_upsert_from_feed_job(spark: SparkSession, root: str) -> DataFrame:
     src = Sources(spark, root)
     table = _stored(spark, "starmart_invoice_merge", "invoice", src.invoice)
-    result = S.load_staged_invoices(src.staged_lines)
-    _quarantined(spark, result, "invoice_upsert_from_feed")
-    merged = upsert_latest(spark.table(table), result.accepted.where(F.col("InvoiceId").isNotNull()),
-                           "InvoiceId", INVOICE_COLUMNS)
+    feed = _loaded_invoices(spark, root, "invoice_upsert_from_feed")
+    merged = upsert_latest(spark.table(table), feed, "InvoiceId", INVOICE_COLUMNS)
     return write_in_place(merged, table)
 
 

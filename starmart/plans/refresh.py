@@ -24,6 +24,7 @@ from starmart import schemas
 from starmart.plans import star
 from starmart.session import new_run_folder
 from starmart.sources import catalog
+from starmart.sources.staged import LoadResult, load_csv
 from starmart.sources.tables import Sources
 
 STAR_TABLES = ("dim_date", "dim_time", "dim_employee", "dim_customer", "fact_sales", "dim_track")
@@ -61,7 +62,7 @@ def staging_names(database: str) -> list[str]:
     return [f"{database}.{name}_staging" for name in schemas.SOURCES]
 
 
-def build_star_tables(spark: SparkSession, database: str) -> None:
+def build_star_tables(spark: SparkSession, database: str, customers: str = "buyer") -> None:
     """Create the six star tables from the namespace's source tables."""
     def t(name: str) -> DataFrame:
         return spark.table(f"{database}.{name}")
@@ -70,7 +71,7 @@ def build_star_tables(spark: SparkSession, database: str) -> None:
         "dim_date": lambda: star.dim_date(t("invoice")),
         "dim_time": lambda: star.dim_time(t("invoice")),
         "dim_employee": lambda: star.dim_employee(t("employee")),
-        "dim_customer": lambda: star.dim_customer(t("buyer")),
+        "dim_customer": lambda: star.dim_customer(t(customers)),
         "fact_sales": lambda: star.fact_sales(t("invoiceline"), t("invoice")),
         "dim_track": lambda: star.dim_track(t("track"), t("album"), t("artist"), t("genre"),
                                             t("mediatype"), t("playlisttrack"), t("playlist")),
@@ -109,6 +110,40 @@ def refresh(spark: SparkSession, root: str, database: str,
     return row_counts(spark, database, [*schemas.SOURCES, *STAR_TABLES])
 
 
+def refresh_from_files(spark: SparkSession, landing: str, database: str,
+                       patches: Sequence[Mapping[str, object]] = (),
+                       location: str | None = None) -> DataFrame:
+    """Run the whole batch from the CSV files of a landing folder, or a pattern for several.
+
+    Each source table is loaded from the file of its name (``customer.csv`` for the
+    customers). Returns one row per table written: ``data_lines`` and ``rejected``
+    lines of its files (NULL for star tables) and ``row_count``. Rejected lines stay
+    in the run's folder.
+    """
+    catalog.reset_database(spark, database,
+                           location or new_run_folder(spark, f"warehouse/{database}"))
+    folder = new_run_folder(spark, f"loads/{database}")
+    files = {"customer" if name == "buyer" else name: schema for name, schema in schemas.SOURCES.items()}
+    loads: dict[str, LoadResult] = {}
+
+    def load(name: str) -> None:
+        schema = files[name]
+        loads[name] = load_csv(spark, landing, [f"{name}.csv"], schema, f"{folder}/{name}")
+        catalog.load_table(loads[name].accepted.select(*schema.fieldNames()), f"{database}.{name}")
+
+    run_concurrently([(lambda name=name: load(name)) for name in files])
+    catalog.insert_rows(spark, f"{database}.track", list(patches))
+    build_star_tables(spark, database, customers="customer")
+    lines = reduce(DataFrame.unionByName, [
+        part.groupBy().agg(F.count(F.lit(1)).alias("_lines")).select(
+            F.lit(name).alias("table_name"), "_lines", F.lit(bad).alias("_bad"))
+        for name, result in loads.items() for part, bad in ((result.accepted, 0), (result.rejected, 1))])
+    per_table = lines.groupBy("table_name").agg(
+        F.sum("_lines").alias("data_lines"), F.sum(F.col("_lines") * F.col("_bad")).alias("rejected"))
+    return (row_counts(spark, database, [*files, *STAR_TABLES]).join(per_table, "table_name", "left")
+            .select("table_name", "data_lines", "rejected", "row_count"))
+
+
 def insert_patch_rows(spark: SparkSession, track_table: str,
                       patches: Sequence[Mapping[str, object]]) -> DataFrame:
     """Append patch rows to a stored track table and return the table."""

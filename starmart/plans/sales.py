@@ -206,6 +206,26 @@ def hot_track_daily_sales(keyed: DataFrame, min_share: float = 0.01) -> DataFram
                     (F.col("lines") / F.col("_day_lines")).cast("double").alias("share")))
 
 
+def sales_cube(keyed: DataFrame, track: DataFrame) -> DataFrame:
+    """Revenue, units and invoices by year, billing country and genre, with all subtotals.
+
+    Lines are summed per invoice first, so the eight levels are made from fewer rows.
+    """
+    genre = track_genre_id(track)
+    by = ["year", "country", "GenreId"]
+    lines = keyed.groupBy("TrackId", "InvoiceId", F.year("InvoiceDate").alias("year"),
+                          C.normalized_country("BillingCountry").alias("country")).agg(
+        F.sum("line_amount").alias("_revenue"), F.sum("Quantity").alias("_units"))
+    cells = lines.join(genre, "TrackId", "left").groupBy(*by, "InvoiceId").agg(
+        F.sum("_revenue").alias("_revenue"), F.sum("_units").alias("_units"))
+    levels = cells.cube(*by).agg(
+        *[(F.grouping(c) == 0).alias(name) for c, name in zip(by, ("by_year", "by_country", "by_genre"))],
+        F.coalesce(F.sum("_revenue"), F.lit(0)).cast(SUM).alias("revenue"),
+        F.coalesce(F.sum("_units"), F.lit(0)).cast("bigint").alias("units"),
+        F.countDistinct("InvoiceId").alias("invoices"))
+    return levels.select("by_year", "by_country", "by_genre", *by, "revenue", "units", "invoices")
+
+
 # Separators of a composer list: a comma, " & " or " / ".
 COMPOSER_SEPARATORS = r",| & | / "
 
@@ -450,3 +470,8 @@ def approx_distinct_buyers_per_track_job(spark: SparkSession, root: str) -> Data
 
 def approx_invoice_total_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_invoice_total_quantiles(Sources(spark, root).invoice)
+
+
+def sales_cube_job(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    return sales_cube(keyed_from(src), src.track)

@@ -28,7 +28,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -153,32 +153,55 @@ def raw_time_hour(line: Column, position: int) -> Column:
     return F.when(raw.rlike(DATE_PATTERN) & (hour != ""), hour.cast("int"))
 
 
+def stored(parsed: DataFrame, schema: T.StructType, folder: str, keep: Sequence[str] = LINEAGE) -> LoadResult:
+    """Write parsed lines below ``folder`` and read both parts of the load from there.
+
+    Each line is parsed once. The rejected ones stay in ``folder`` as the quarantine.
+    """
+    bad = F.col("reason").isNotNull()
+    rows = parsed.withColumn("line", F.when(bad, F.col("line"))).withColumn("rejected", bad)
+    rows.write.partitionBy("rejected").parquet(folder)
+    read = parsed.sparkSession.read.schema(rows.schema).parquet(folder)
+    return LoadResult(read.where("not rejected").select(*keep, *schema.fieldNames()),
+                      read.where("rejected").select(*keep, "line", "reason"))
+
+
 # ---------------------------------------------------------------- CSV files
 
+FILE_LINEAGE = ("folder", "file_name", "line_no")
+
 
 def read_stage(spark: SparkSession, root: str, files: Sequence[str]) -> DataFrame:
-    """Read only the named CSV files below a landing folder as whole lines.
+    """Lines of the named CSV files: ``folder``, ``file_name``, ``line_no`` and ``line``, without headers.
 
-    One header line per file is skipped. A named file that does not exist is
-    an error. Each line keeps the name of its file.
+    ``root`` is a landing folder, or a pattern such as ``landing/*`` for several. Other
+    files there are left alone; a name found in none of them is an error. Empty lines
+    are kept and counted.
     """
     if not files:
         raise ValueError("name at least one file")
-    paths = [f"{root.rstrip('/')}/{name}" for name in files]
-    line_schema = T.StructType([T.StructField("line", T.StringType())])
-    # A separator and quote that never occur keep every line whole.
-    df = (spark.read.schema(line_schema)
-          .option("header", True).option("sep", "\u0001").option("quote", "")
-          .option("escape", "").option("nullValue", None).option("emptyValue", "")
-          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-          .option("multiLine", False)
-          .csv(paths))
-    return df.select(F.col("_metadata.file_name").alias("file_name"),
-                     F.coalesce(F.col("line"), F.lit("")).alias("line"))
+    lines = (spark.read.option("lineSep", "\n").text([f"{root.rstrip('/')}/{name}" for name in files])
+             .select(F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_name").alias("file_name"),
+                     F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_at"),
+                     F.col("value").alias("line")))
+    # Large files are read in blocks. Lines are numbered within a block as they come, then moved
+    # on by the lines of the blocks before. There is one row for each block, not for each line.
+    blocks = lines.groupBy("_path", "_block").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = blocks.select("_path", "_block", (
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return lines.join(F.broadcast(shifts), ["_path", "_block"]).select(
+        F.element_at(F.split("_path", "/"), -2).alias("folder"), "file_name",
+        (F.col("_at") + F.col("_shift")).alias("line_no"), "line").where("line_no > 1")
 
 
 def load_csv(spark: SparkSession, root: str, files: Sequence[str],
-             schema: T.StructType) -> LoadResult:
-    """Tolerant load of named CSV files into ``schema`` (fields bound by position)."""
-    parsed = parse_lines(read_stage(spark, root, files), schema, keep=("file_name",))
-    return split_result(parsed, schema, keep=("file_name",))
+             schema: T.StructType, folder: str | None = None) -> LoadResult:
+    """Tolerant load of named CSV files into ``schema`` (fields bound by position).
+
+    With a ``folder``, the parsed lines are stored there first, see :func:`stored`.
+    """
+    parsed = parse_lines(read_stage(spark, root, files), schema, keep=FILE_LINEAGE)
+    if folder:
+        return stored(parsed, schema, folder, FILE_LINEAGE)
+    return split_result(parsed, schema, keep=FILE_LINEAGE)

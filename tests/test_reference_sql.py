@@ -18,6 +18,7 @@ JOBS = {
     "artist_sales": sales.artist_sales_job,
     "yearly_sales": sales.yearly_sales_job,
     "genre_sales": sales.genre_sales_job,
+    "sales_cube": sales.sales_cube_job,
     "top_tracks_by_units": sales.top_tracks_by_units_job,
     "tracks_ranked_within_genre": sales.tracks_ranked_within_genre_job,
     "top_albums_by_revenue": sales.top_albums_by_revenue_job,
