@@ -27,7 +27,9 @@ from pyspark.sql import types as T
 
 from starmart import schemas
 from starmart.functions import columns as C
-from starmart.session import cut_lineage, new_run_folder
+from starmart.operators.keys import with_dense_key
+from starmart.plans import star
+from starmart.session import cut_lineage, new_run_folder, state_folder
 from starmart.sources import catalog
 from starmart.sources import staged as S
 from starmart.sources.tables import Sources
@@ -69,17 +71,6 @@ def latest_per_key(feed: DataFrame, key: str, columns: Sequence[str],
             .select(*[F.col(f"_row.{c}").alias(c) for c in columns]))
 
 
-def write_in_place(df: DataFrame, table: str) -> DataFrame:
-    """Replace a stored table with a result computed from it.
-
-    The result is first checkpointed to the shared checkpoint folder, which
-    cuts its lineage to the table, so the overwrite never reads what it is
-    replacing.
-    """
-    cut_lineage(df).write.mode("overwrite").saveAsTable(table)
-    return df.sparkSession.table(table)
-
-
 # ---------------------------------------------------------------- loads and audit
 
 
@@ -198,6 +189,23 @@ def customer_scd0(buyer: DataFrame, staged: DataFrame) -> DataFrame:
     return buyer.select(*CUSTOMER_COLUMNS).unionByName(new)
 
 
+def refreshed_customer_dimension(dimension: DataFrame, feed: DataFrame, highest: int = 0) -> DataFrame:
+    """The customer dimension with each delivered customer's last values; known customers keep their keys.
+
+    A customer with several rows keeps the one with the smallest key. New customers
+    are numbered on by id, from the largest key of the dimension or from
+    ``highest``, the largest key ever given, if that is greater.
+    """
+    final = cut_lineage(latest_per_key(feed, "CustomerId", star.CUSTOMER_ATTRIBUTES))
+    keys = (dimension.where(F.col("CustomerId").isNotNull()).groupBy("CustomerId")
+            .agg(F.min("dim_CustomerId").alias("dim_CustomerId")))
+    last = F.greatest(F.lit(highest), F.coalesce(dimension.agg(F.max("dim_CustomerId")).scalar(), F.lit(0)))
+    new = with_dense_key(final.join(keys, "CustomerId", "left_anti"), "dim_CustomerId", [F.asc("CustomerId")])
+    return (dimension.join(final.select("CustomerId"), "CustomerId", "left_anti")
+            .unionByName(final.join(keys, "CustomerId"))
+            .unionByName(new.withColumn("dim_CustomerId", (F.col("dim_CustomerId") + last).cast("bigint"))))
+
+
 def customer_scd2(buyer: DataFrame, staged: DataFrame) -> DataFrame:
     """Type 2 history: every change to a customer's attributes opens a new version.
 
@@ -419,43 +427,51 @@ def peak_sales_hours_job(spark: SparkSession, root: str) -> DataFrame:
     return peak_sales_hours(Sources(spark, root).staged_lines)
 
 
-def _stored(spark: SparkSession, database: str, name: str, df: DataFrame) -> str:
-    catalog.reset_database(spark, database, new_run_folder(spark, f"warehouse/{database}"))
-    table = f"{database}.{name}"
-    df.write.saveAsTable(table)
-    return table
+def _state(spark: SparkSession, purpose: str, root: str, folder: str | None) -> catalog.StoredTable:
+    return catalog.StoredTable(spark, folder or state_folder(spark, purpose, root))
 
 
-def invoice_upsert_from_feed_job(spark: SparkSession, root: str) -> DataFrame:
-    src = Sources(spark, root)
-    table = _stored(spark, "starmart_invoice_merge", "invoice", src.invoice)
+def invoice_upsert_from_feed_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Merges into the table stored in ``folder``; the first run starts from the source table."""
+    table = _state(spark, "invoice_upsert", root, folder)
+    before = table.current() or Sources(spark, root).invoice
     feed = _loaded_invoices(spark, root, "invoice_upsert_from_feed")
-    merged = upsert_latest(spark.table(table), feed, "InvoiceId", INVOICE_COLUMNS)
-    return write_in_place(merged, table)
+    return table.replace(upsert_latest(before, feed, "InvoiceId", INVOICE_COLUMNS))
 
 
-def customer_scd1_upsert_job(spark: SparkSession, root: str) -> DataFrame:
+def customer_scd1_upsert_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Merges into the table stored in ``folder``; the first run starts from the source table."""
     src = Sources(spark, root)
-    table = _stored(spark, "starmart_customer_scd1", "buyer", src.buyer)
-    return write_in_place(customer_scd1(spark.table(table), src.staged_lines), table)
+    table = _state(spark, "customer_scd1", root, folder)
+    return table.replace(customer_scd1(table.current() or src.buyer, src.staged_lines))
 
 
-def customer_scd0_append_job(spark: SparkSession, root: str) -> DataFrame:
+def customer_scd0_append_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Appends to the table stored in ``folder``; the first run stores the source table there."""
+    src = Sources(spark, root)
+    table = _state(spark, "customer_scd0", root, folder)
+    known = table.current() or table.replace(src.buyer.select(*CUSTOMER_COLUMNS))
+    first = latest_per_key(customer_feed(src.staged_lines), "CustomerId", CUSTOMER_COLUMNS, first=True)
+    return table.append(cut_lineage(first.join(known.select("CustomerId"), "CustomerId", "left_anti")
+                                    .select(*CUSTOMER_COLUMNS)))
+
+
+def dim_customer_refresh_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Updates the dimension stored in ``folder``; the first run builds it from the source table.
+
+    Each version notes the largest key given before it, so no key is given twice.
+    """
     src = Sources(spark, root)
-    table = _stored(spark, "starmart_customer_scd0", "buyer", src.buyer)
-    first = latest_per_key(customer_feed(src.staged_lines), "CustomerId", CUSTOMER_COLUMNS,
-                           first=True)
-    new = first.join(spark.table(table).select("CustomerId"), "CustomerId", "left_anti")
-    catalog.append_table(cut_lineage(new), table)
-    return spark.table(table)
+    table = _state(spark, "dim_customer", root, folder)
+    dimension = table.current() or table.replace(star.dim_customer(src.buyer))
+    highest = max(table.note(), dimension.agg(F.max("dim_CustomerId")).first()[0] or 0)
+    return table.replace(refreshed_customer_dimension(dimension, customer_feed(src.staged_lines), highest), highest)
 
 
-def customer_scd2_history_job(spark: SparkSession, root: str) -> DataFrame:
+def customer_scd2_history_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Stores the history in ``folder``, in place of that of the run before."""
     src = Sources(spark, root)
-    path = f"{new_run_folder(spark, 'customer_scd2')}/history"
-    history = customer_scd2(src.buyer, src.staged_lines)
-    history.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return _state(spark, "customer_scd2", root, folder).replace(customer_scd2(src.buyer, src.staged_lines))
 
 
 def customer_change_summary_job(spark: SparkSession, root: str) -> DataFrame:
@@ -463,7 +479,8 @@ def customer_change_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return customer_change_summary(customer_scd2(src.buyer, src.staged_lines))
 
 
-def feed_incremental_load_job(spark: SparkSession, root: str) -> DataFrame:
-    loader = IncrementalInvoiceLoad(spark, new_run_folder(spark, "feed_incremental_load"))
+def feed_incremental_load_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Loads what the ledger in ``folder`` doesn't list yet, and returns all that was loaded."""
+    loader = IncrementalInvoiceLoad(spark, folder or state_folder(spark, "feed_incremental_load", root))
     loader.run(Sources(spark, root).staged_lines)
     return loader.table()

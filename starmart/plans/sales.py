@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from starmart.functions import columns as C
 from starmart.operators.relational import smallest_per_key, sort_desc, top_k
 from starmart.operators.topn import top_n_per_group
-from starmart.session import new_run_folder
+from starmart.session import cut_lineage, new_run_folder
 from starmart.sources.catalog import write_new
 from starmart.sources.tables import Sources
 
@@ -163,16 +163,18 @@ def top_albums_by_revenue(keyed: DataFrame, track: DataFrame, album: DataFrame,
 
 
 def genre_mix_by_country(keyed: DataFrame, track: DataFrame) -> DataFrame:
-    """Units per (billing country, genre) and the genre's share of the country's units."""
-    with_genre = keyed.join(track_genre_id(track), "TrackId", "left")
-    cells = (with_genre.groupBy(C.normalized_country("BillingCountry").alias("country"), "GenreId")
-             .agg(F.sum("Quantity").cast("bigint").alias("units"),
-                  F.count(F.lit(1)).alias("_lines")))
+    """Units per (billing country, genre) and the genre's share of the country's units.
+
+    Lines are summed per country and track before genres are looked up, so a hot
+    track enters the join with one row for each country.
+    """
+    sold = keyed.groupBy(C.normalized_country("BillingCountry").alias("country"), "TrackId").agg(
+        F.sum("Quantity").alias("_units"))
+    cells = (sold.join(track_genre_id(track), "TrackId", "left").groupBy("country", "GenreId")
+             .agg(F.sum("_units").cast("bigint").alias("units")))
     country_total = F.sum("units").over(Window.partitionBy("country"))
-    return (cells.where((F.col("units") > 0) | (F.col("_lines") > 0))
-            .select("country", "GenreId", "units",
-                    F.when(country_total != 0, F.col("units") / country_total)
-                    .cast("double").alias("share")))
+    return cells.select("country", "GenreId", "units",
+                        F.when(country_total != 0, F.col("units") / country_total).cast("double").alias("share"))
 
 
 def media_type_revenue(keyed: DataFrame, track: DataFrame, mediatype: DataFrame) -> DataFrame:
@@ -191,10 +193,10 @@ def hot_track_daily_sales(keyed: DataFrame, min_share: float = 0.01) -> DataFram
 
     Everything derives from one aggregate per (track, day): the hot-track
     test, the day totals and the grand total are sums over that small table,
-    so the line-level fact is read and shuffled once, and the hot track is
-    combined map-side.
+    which is stored first. So the line-level fact is read and shuffled once,
+    and the hot track is combined map-side.
     """
-    cells = (keyed.where(F.col("TrackId").isNotNull() & F.col("InvoiceDate").isNotNull())
+    cells = cut_lineage(keyed.where(F.col("TrackId").isNotNull() & F.col("InvoiceDate").isNotNull())
              .groupBy("TrackId", "InvoiceDate").agg(
                  F.sum("Quantity").cast("bigint").alias("units"), F.count(F.lit(1)).alias("lines")))
     total = cells.agg(F.sum("lines")).scalar()

@@ -8,6 +8,7 @@ survive the loss of an executor, so the library never invents one.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +73,17 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{output_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
+def state_folder(spark: SparkSession, purpose: str, root: str) -> str:
+    """Where a job keeps what it must find again: the same folder in each run over the tables below ``root``.
+
+    The session setting is used as it stands, since the SparkContext adds a folder of
+    its own to it, which the next session would not find.
+    """
+    shared = spark.conf.get(OUTPUT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None) or checkpoint_root(spark)
+    source = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared.rstrip('/')}/state/{purpose}/{source}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` with a reliable checkpoint in the shared checkpoint folder.
 

@@ -7,8 +7,10 @@ calls work against any catalog the session is configured with.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,6 +88,52 @@ def write_new(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+class StoredTable:
+    """A table in a folder that is replaced as a whole, by results computed from it.
+
+    Each version has a folder of its own and counts once it is listed, after its
+    write has ended. A stopped write therefore leaves the version before it in
+    force. Older versions stay; whoever owns the folder decides when they go.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def _newest(self):
+        try:
+            return self.spark.read.parquet(f"{self.folder}/versions").orderBy(F.desc("version")).first()
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def current(self) -> DataFrame | None:
+        """The newest version; None before the first."""
+        newest = self._newest()
+        return self.spark.read.parquet(f"{self.folder}/{newest.path}") if newest else None
+
+    def note(self) -> int:
+        """The number kept with the newest version, 0 without one."""
+        newest = self._newest()
+        return newest.note if newest else 0
+
+    def replace(self, df: DataFrame, note: int = 0) -> DataFrame:
+        """Write ``df`` as the new version, with a number for the next writer."""
+        newest = self._newest()
+        path = f"data/{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.folder}/{path}")
+        (self.spark.createDataFrame([(newest.version + 1 if newest else 1, path, note)], "version long, path string, note long")
+         .coalesce(1).write.mode("append").parquet(f"{self.folder}/versions"))
+        return self.spark.read.parquet(f"{self.folder}/{path}")
+
+    def append(self, df: DataFrame) -> DataFrame:
+        """Add rows to the newest version. A stopped write may have added some of them."""
+        path = f"{self.folder}/{self._newest().path}"
+        df.write.mode("append").parquet(path)
+        return self.spark.read.parquet(path)
+
+
 def drop_tables(spark: SparkSession, names: Iterable[str]) -> None:
     """Drop the listed tables, ignoring names that do not exist."""
     for name in names:

@@ -8,8 +8,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from table_checks import sf_dir
+from starmart.operators.itemsets import meet, pair_counts
 from starmart.plans import baskets, customers, models, sales
 from starmart.sources.tables import Sources
 
@@ -170,3 +172,30 @@ def test_recommendations_are_unbought(spark, keyed):
             owned[c].add(t)
     for c, tracks in owned.items():
         assert per_customer[c] == min(10, len(catalog - tracks))
+
+
+def test_rows_of_split_baskets_meet_once(spark):
+    rows = [(b, i) for b, n in ((1, 1), (2, 7), (3, 40)) for i in range(n)]
+    left = spark.createDataFrame(rows, "basket int, item int")
+    right = left.where("basket > 1").withColumnRenamed("item", "other")
+    expected = sorted((b, i, j) for b, i in rows for c, j in rows if b == c > 1)
+    assert sorted(map(tuple, meet(left, right, block=5).select("basket", "item", "other").collect())) == expected
+
+
+def test_a_large_basket_spreads_over_tasks_and_counts_exactly(spark):
+    items = 3000
+    large = spark.range(items).selectExpr("explode(array(1, 2)) as basket", "id as item")
+    pairs = pair_counts(large, 2)
+    assert pairs.count() == items * (items - 1) // 2
+    assert pairs.where("together != 2").isEmpty()
+    cells = meet(large, large.withColumnRenamed("item", "other")).select(F.spark_partition_id().alias("p"))
+    assert cells.distinct().count() > 2
+
+
+def test_heavy_buyers_add_no_offers_to_others(spark):
+    # Made-up purchases: one customer owns all but twelve of 600 tracks, the others own three each.
+    rows = [(0, t) for t in range(588)] + [(c, (c * 7 + k) % 600) for c in range(1, 301) for k in range(3)]
+    keyed = spark.createDataFrame(rows, "CustomerId long, TrackId long")
+    got = models.track_recommendations(keyed).collect()
+    assert Counter(Counter(r.CustomerId for r in got).values()) == {10: 301}
+    assert not {(r.CustomerId, r.TrackId) for r in got} & set(rows)

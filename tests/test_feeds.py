@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows, norm_rows, sf_dir, spark_rows
 from starmart import schemas
-from starmart.plans import feeds, quality
+from starmart.plans import feeds, quality, star
 from starmart.session import new_run_folder
 from starmart.sources import catalog
 from starmart.sources import staged as S
@@ -137,17 +138,65 @@ def test_incremental_load_resumes_without_loss_or_doubling(spark, src):
     assert_same_rows(spark_rows(loader.table()), norm_rows(tuple(r) for r in expected))
 
 
-def test_stored_merges_rerun_to_the_same_table(spark, src):
-    catalog.reset_database(spark, "merge_rerun", new_run_folder(spark, "merge_rerun"))
-    src.invoice.write.saveAsTable("merge_rerun.invoice")
-    once = feeds.write_in_place(
-        feeds.invoice_upsert(spark.table("merge_rerun.invoice"), src.staged_lines),
-        "merge_rerun.invoice")
-    first = spark_rows(once)
-    again = feeds.write_in_place(
-        feeds.invoice_upsert(spark.table("merge_rerun.invoice"), src.staged_lines),
-        "merge_rerun.invoice")
-    assert_same_rows(spark_rows(again), first)
+@pytest.mark.parametrize("job", [
+    feeds.invoice_upsert_from_feed_job, feeds.customer_scd0_append_job, feeds.customer_scd1_upsert_job,
+    feeds.customer_scd2_history_job, feeds.dim_customer_refresh_job, feeds.feed_incremental_load_job],
+    ids=lambda job: job.__name__)
+def test_a_second_run_finds_the_first_and_changes_nothing(spark, small_dir, job):
+    first = spark_rows(job(spark, small_dir))
+    assert first
+    assert_same_rows(spark_rows(job(spark, small_dir)), first)
+
+
+def test_a_stopped_write_leaves_the_stored_table_in_force(spark, tmp_path):
+    table = catalog.StoredTable(spark, str(tmp_path / "table"))
+    assert table.current() is None
+    table.replace(spark.range(3), 7)
+    spark.range(9).write.parquet(str(tmp_path / "table/data/unlisted"))
+    assert table.current().count() == 3 and table.note() == 7
+    table.replace(table.current().where("id > 0"))
+    assert table.current().count() == 2 and table.note() == 0
+
+
+def test_star_build_fails_if_the_table_exists(spark, small_dir, tmp_path):
+    star.build_dim_employee_job(spark, small_dir, str(tmp_path))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        star.build_dim_employee_job(spark, small_dir, str(tmp_path))
+
+
+def test_refreshed_dimension_matches_python(src):
+    rows = feed_rows(S.load_staged_customers(src.staged_lines).accepted, "CustomerId", CUS)
+    attributes = star.CUSTOMER_ATTRIBUTES
+    final = {r.CustomerId: tuple(r[c] for c in attributes) for r in rows}
+    dimension = star.dim_customer(src.buyer).checkpoint()
+    expected, keys = [], {}
+    for r in dimension.collect():
+        if r.CustomerId in final:
+            keys[r.CustomerId] = min(keys.get(r.CustomerId, r.dim_CustomerId), r.dim_CustomerId)
+        else:
+            expected.append(tuple(r))
+    new = sorted(set(final) - set(keys))
+    start = dimension.count() + 1
+    expected += [(*final[i], k) for i, k in [*keys.items(), *zip(new, range(start, start + len(new)))]]
+    feed = feeds.customer_feed(src.staged_lines)
+    once = feeds.refreshed_customer_dimension(dimension, feed).checkpoint()
+    assert_same_rows(spark_rows(once), norm_rows(expected))
+    assert_same_rows(spark_rows(feeds.refreshed_customer_dimension(once, feed)), norm_rows(expected))
+
+
+def test_a_key_that_fell_free_is_not_given_again(spark):
+    # Made-up customers: the last one is stored twice, so its second key falls free.
+    names = ", ".join(f"{c} string" for c in star.CUSTOMER_ATTRIBUTES[1:])
+
+    def rows(ids, more, columns):
+        return spark.createDataFrame([(i, *["x"] * 9, *m) for i, m in zip(ids, more)], f"CustomerId long, {names}, {columns}")
+
+    dimension = rows([1, 2, 2], [(1,), (2,), (3,)], "dim_CustomerId long")
+    order = "landed_at long, file_name string, line_no long"
+    once = feeds.refreshed_customer_dimension(dimension, rows([2], [(1, "a", 2)], order)).checkpoint()
+    assert sorted(r.dim_CustomerId for r in once.collect()) == [1, 2]
+    twice = feeds.refreshed_customer_dimension(once, rows([5], [(2, "b", 2)], order), highest=3)
+    assert {r.CustomerId: r.dim_CustomerId for r in twice.collect()} == {1: 1, 2: 2, 5: 4}
 
 
 def test_source_key_profile_matches_python(spark, src):
