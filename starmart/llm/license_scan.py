@@ -4,7 +4,8 @@ Each licence notice is a short row of words. An index maps a few of its rarest
 words, by document frequency in the scanned corpus, to their places in the notice.
 Where such a word occurs in a text, the index says where the notice would start;
 starts that enough rare words agree on are compared word by word, and count only
-if the notice's key phrases stand there too.
+if the notice's key phrases stand there too. Bare licence names, like "MIT License",
+must stand whole; the version that follows one is read with it.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,29 +23,93 @@ from pyspark.sql import functions as F
 # Words are ASCII letters in lower case, digits and all characters beyond ASCII.
 _KEPT = {*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)}
 WORD_BYTES = bytes((b + 32 if 0x41 <= b <= 0x5A else b if b in _KEPT else 0x20) for b in range(256))
+CASED_BYTES = bytes((b if 0x41 <= b <= 0x5A else WORD_BYTES[b]) for b in range(256))
 
 
 def split_words(text: str) -> list[bytes]:
     return text.encode().translate(WORD_BYTES).split()
 
 
+def split_cased(text: str) -> list[bytes]:
+    """The same words as ``split_words`` gives, in their own case."""
+    return text.encode().translate(CASED_BYTES).split()
+
+
 @dataclass(frozen=True)
 class Notice:
     """A licence notice: its label, its words, and phrases that must stand in place.
 
-    ``base`` marks phrases that count as such wherever they stand whole.
+    ``base`` marks phrases that count as such wherever they stand whole. ``name`` marks
+    bare licence names, which must stand whole too; one of ``versions`` after the name
+    is added to the label. ``capitals`` are words that must be written so, as "MIT" is
+    also the German "with".
     """
 
     label: str
     text: str
     keys: tuple[str, ...] = ()
     base: bool = False
+    name: bool = False
+    versions: tuple[str, ...] = ()
+    capitals: tuple[str, ...] = ()
     words: tuple[bytes, ...] = field(init=False)
 
     def __post_init__(self):
         object.__setattr__(self, "words", tuple(split_words(self.text)))
 
 
+def _names(label: str, *texts: str, versions: tuple[str, ...] = (), capitals: tuple[str, ...] = ()) -> list[Notice]:
+    return [Notice(label, text, name=True, versions=versions, capitals=capitals) for text in texts]
+
+
+def _licence_called(label: str, name: str, capitals: tuple[str, ...] = ()) -> list[Notice]:
+    """Usual ways to say that something has the licence of a name that means other things when alone."""
+    return [*_names(label, f"{name} License", f"{name} Licence", f"{name} licensed"),
+            *_names(label, f"{name} Lizenz", f"License {name}", f"Licence {name}", f"Lizenz {name}", f"Licencia {name}",
+                    f"License Identifier {name}", f"licensed under {name}", f"licensed under the {name}",
+                    f"released under {name}", f"released under the {name}", capitals=capitals)]
+
+
+def _creative_commons() -> list[Notice]:
+    """The six licences that ask for attribution, by their short and their full names."""
+    spelled = {"nc": ("NonCommercial", "Non Commercial"), "sa": ("ShareAlike", "Share Alike"),
+               "nd": ("NoDerivatives", "No Derivatives", "NoDerivs", "No Derivs")}
+    versions = ("1.0", "2.0", "2.1", "2.5", "3.0", "4.0")
+    found = []
+    for terms in ((), ("sa",), ("nd",), ("nc",), ("nc", "sa"), ("nc", "nd")):
+        short = " ".join(("by", *terms))
+        full = [" ".join(("Attribution", *x)) for x in product(*(spelled[t] for t in terms))]
+        found += _names("-".join(("cc", "by", *terms)), f"CC {short}", f"Creative Commons {short}",
+                        f"creativecommons.org/licenses/{short}",
+                        *(f"Creative Commons {x}" for x in full), *(full if terms else ()), versions=versions)
+    return found
+
+
+NAMES = (
+    *_licence_called("mit", "MIT", capitals=("MIT",)),
+    *_names("mit", "opensource.org/licenses/MIT"),
+    *_licence_called("bsd", "BSD"),
+    *(n for k in "234" for n in _names(f"bsd-{k}-clause", f"BSD {k} Clause", f"{k} Clause BSD")),
+    *_licence_called("isc", "ISC"),
+    *_names("apache", "Apache License", "Apache Licence", "Apache Software License", "Apache Public License",
+            "Apache Lizenz", versions=("1.0", "1.1", "2.0")),
+    *_names("apache-2.0", "Apache 2.0", "Apache v2", "Apache v2.0", "Apache version 2.0", "Apache 2 License",
+            "Apache 2 Licence", "Apache2 License", "Apache 2 licensed",
+            "apache.org/licenses/LICENSE-2.0"),
+    *_names("gpl", "GPL", "General Public License", "General Public Licence", versions=("1.0", "2.0", "3.0")),
+    *_names("lgpl", "LGPL", "Lesser GPL", "GNU Lesser General Public License", "Lesser General Public License",
+            "Lesser General Public Licence", "Library General Public License", versions=("2.0", "2.1", "3.0")),
+    *_names("agpl", "AGPL", "Affero GPL", "Affero General Public License", "Affero General Public Licence",
+            versions=("1.0", "3.0")),
+    *(n for label, version in (("gpl", "2"), ("gpl", "3"), ("lgpl", "2"), ("lgpl", "2.1"), ("lgpl", "3"), ("agpl", "3"))
+      for n in _names(f"{label}-{version}" + ".0" * ("." not in version), f"{label}v{version}", f"{label}{version}")),
+    *_names("mpl", "Mozilla Public License", "Mozilla Public Licence", versions=("1.0", "1.1", "2.0")),
+    *(n for v in ("1.0", "1.1", "2.0") for n in _names(f"mpl-{v}", f"MPL {v}", f"MPL v{v}", f"MPL version {v}")),
+    *_names("mpl-2.0", "MPLv2", "MPL2"),
+    *_creative_commons(),
+    *_names("cc0", "CC0", "CC Zero", "Creative Commons Zero"),
+)
+
 NOTICES = (
     Notice("cc-by", "cc by", base=True),
     Notice("gpl", "general public license", base=True),
@@ -51,21 +117,34 @@ NOTICES = (
     Notice("mit", "released under the MIT License", ("mit license",)),
     Notice("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
            ("permission is hereby granted", "free of charge")),
-    Notice("apache-2.0", "Licensed under the Apache License, Version 2.0", ("apache license",)),
+    Notice("apache-2.0", "Licensed under the Apache License, Version 2.0", ("apache license", "2 0")),
     Notice("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted",
            ("redistribution and use", "source and binary forms")),
     Notice("gpl-3.0", "licensed under the GNU General Public License, version 3", ("gnu general public license", "version 3")),
     Notice("gpl-2.0", "licensed under the GNU General Public License, version 2", ("gnu general public license", "version 2")),
-    Notice("lgpl", "GNU Lesser General Public License", ("lesser general public license",)),
-    Notice("mpl-2.0", "subject to the terms of the Mozilla Public License, v. 2.0", ("mozilla public license",)),
+    Notice("mpl-2.0", "subject to the terms of the Mozilla Public License, v. 2.0", ("mozilla public license", "2 0")),
     Notice("cc-by-4.0", "Licensed under CC BY 4.0", ("cc by 4 0",)),
-    Notice("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0", ("cc by sa",)),
-    Notice("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0", ("cc by nc",)),
-    Notice("cc-by", "licensed under a Creative Commons Attribution License", ("creative commons attribution",)),
+    Notice("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0", ("cc by sa 4 0",)),
+    Notice("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0", ("cc by nc 4 0",)),
+    Notice("cc-by", "licensed under a Creative Commons Attribution License", ("creative commons attribution license",)),
     Notice("cc0", "To the extent possible under law, the author has waived all copyright", ("waived all copyright",)),
+    *NAMES,
 )
 
 
+def _version(words: Sequence[bytes], at: int, known: Sequence[str]) -> tuple[str, int]:
+    """The known version that stands at a place, after words like "version", and where it ends."""
+    end = at
+    while words[end:end + 1] and words[end] in (b"license", b"licence", b"version", b"v"):
+        end += 1
+    major, minor = [*(w.decode() for w in words[end:end + 2]), "", ""][:2]
+    major = major.removeprefix("v")
+    if f"{major}.{minor}" in known:
+        return f"{major}.{minor}", end + 2
+    other = len(minor) == 1 and minor.isdigit()  # a version such as 2.4; longer numbers are dates
+    return (f"{major}.0", end + 1) if f"{major}.0" in known and not other else ("", at)
+
+
 def _places(words: Sequence[bytes], phrase: Sequence[bytes], start: int, end: int) -> bool:
     """Whether ``phrase`` stands somewhere in ``words[start:end]``."""
     n = len(phrase)
@@ -83,31 +162,50 @@ class NoticeIndex:
         self.needed = []
         for k, notice in enumerate(notices):
             rarest = sorted(range(len(notice.words)), key=lambda i: (-self.idf[notice.words[i]], i))
-            chosen = rarest[:1 if notice.base else rare]
+            chosen = rarest[:1 if notice.base or notice.name else rare]
             self.needed.append((len(chosen) + 1) // 2)
             for i in chosen:
                 self.postings[notice.words[i]].append((k, i))
+        self.capitals = [{w.encode() for w in n.capitals} for n in notices]
         self.keys = [[split_words(key) for key in n.keys] for n in notices]
 
-    def scan(self, words: list[bytes]) -> tuple[list[tuple[int, str]], list[tuple[int, str, float]]]:
-        """Places of base phrases, and the other notices with the share of their words in place."""
+    def scan(self, text: str, words: list[bytes]) -> tuple[list[tuple[int, str]], list[tuple[int, str]], float]:
+        """Places of base phrases, those of the other notices, and the largest share of a notice's words in place.
+
+        A notice inside a longer one is left out, as "CC BY-NC" is in "CC BY-NC-SA".
+        """
         postings = self.postings
         agreed: Counter = Counter()
         for i, w in enumerate(words):
             if w in postings:
                 agreed.update((k, i - at) for k, at in postings[w])
-        base, others = [], []
+        base, others, score = [], [], 0.0
         for (k, start), votes in agreed.items():
             notice, n = self.notices[k], len(self.notices[k].words)
             if votes < self.needed[k]:
                 continue
-            same = sum(a == b for a, b in zip(notice.words[max(-start, 0):], words[max(start, 0):start + n]))
-            if notice.base:
-                if same == n:
+            if notice.base or notice.name:
+                if start < 0 or tuple(words[start:start + n]) != notice.words or (
+                        notice.capitals and not self.capitals[k] <= {*split_cased(text)[start:start + n]}):
+                    continue
+                score = 1.0
+                if notice.base:
                     base.append((start, notice.label))
-            elif same >= self.least * n and all(_places(words, key, start, start + n + 2) for key in self.keys[k]):
-                others.append((start, notice.label, same / n))
-        return base, others
+                else:
+                    version, end = _version(words, start + n, notice.versions)
+                    others.append((start, end, f"{notice.label}-{version}" if version else notice.label))
+                continue
+            same = sum(a == b for a, b in zip(notice.words[max(-start, 0):], words[max(start, 0):start + n]))
+            if same >= self.least * n and all(_places(words, key, start, start + n + 2) for key in self.keys[k]):
+                others.append((start, start + n, notice.label))
+                score = max(score, same / n)
+        # By start, the longest first: a notice lies inside another if one before it ends no earlier.
+        longest, last = [], (0, 0)
+        for start, end, label in sorted(set(others), key=lambda x: (x[0], -x[1])):
+            if end > last[1] or (start, end) == last:
+                longest.append((start, label))
+                last = start, end
+        return base, longest, score
 
 
 RESULT = ("n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
@@ -143,14 +241,13 @@ def licenses(docs: DataFrame, text: str = "text", notices: Sequence[Notice] = NO
 
     def row(content: str) -> tuple:
         words = split_words(content)
-        base, others = index.scan(words)
+        base, others, score = index.scan(content, words)
         starts = [start for start, _ in base]
         names = {label for _, label in base}
-        found = sorted({*base, *((start, label) for start, label, _ in others)})
+        found = sorted({*base, *others})
         return (len(words), len(base), min(starts, default=None), max(starts, default=None), ",".join(sorted(names)),
                 ",".join(sorted({label for _, label in found})),
-                max([1.0 if base else 0.0, *(share for _, _, share in others)]),
-                [{"start": max(start, 0), "label": label} for start, label in found])
+                score, [{"start": max(start, 0), "label": label} for start, label in found])
 
     kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [
         pa.float64(), pa.list_(pa.struct([("start", pa.int64()), ("label", pa.string())]))]

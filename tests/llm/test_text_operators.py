@@ -146,6 +146,33 @@ def test_licences_are_found_at_their_words(spark):
     assert (miss["n_base"], miss["labels"], miss["score"]) == (0, "", 0)
 
 
+@pytest.mark.parametrize("text,labels", [
+    ("Apache License 2.0", "apache-2.0"),
+    ("It is licensed under the Apache License 2.0.", "apache-2.0"),
+    ("SPDX-License-Identifier: Apache-2.0", "apache-2.0"),
+    ("MIT License", "mit"),
+    ("License: MIT", "mit"),
+    ("unter der MIT-Lizenz", "mit"),
+    ("Software mit Lizenz, General Public License mit Anhang", "gpl"),
+    ("CC BY-NC-SA 4.0", "cc-by,cc-by-nc-sa-4.0"),
+    ("Licensed under CC BY-SA 3.0", "cc-by,cc-by-sa-3.0"),
+    ("https://creativecommons.org/licenses/by-nc-nd/4.0/", "cc-by-nc-nd-4.0"),
+    ("Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International", "cc-by-nc-sa-4.0"),
+    ("a Creative Commons Attribution 4.0 License", "cc-by-4.0"),
+    ("BSD 3-Clause", "bsd-3-clause"),
+    ("GPLv3 or GPL-2.0-only", "gpl-2.0,gpl-3.0"),
+    ("GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007", "gpl,gpl-3.0"),
+    ("GNU Lesser General Public License v2.1", "gpl,lgpl-2.1"),
+    ("Mozilla Public License, v. 1.1", "mpl-1.1"),
+    ("The Apache 2.4 server came with a license", ""),
+])
+def test_bare_licence_names_are_found(text, labels):
+    index = license_scan.NoticeIndex(license_scan.NOTICES, {}, 1)
+    base, others, score = index.scan(text, license_scan.split_words(text))
+    assert ",".join(sorted({label for _, label in base + others})) == labels
+    assert score == (1 if labels else 0)
+
+
 @pytest.mark.parametrize("record,expected", [
     ('{"prompt": "a<|im_end|>\\n", "response": "</s>[INST]"}', [("user", "a<|im_end|>\n"), ("assistant", "</s>[INST]")]),
     ('{"instruction": "i", "input": "", "output": "o"}', [("user", "i"), ("assistant", "o")]),
