@@ -83,8 +83,9 @@ SPELLED = {word: str(i) for words in (
 
 _DIGIT = "(?:" + "|".join(sorted(SPELLED, key=len, reverse=True)) + ")"
 _BRACKETED = r"\s?[\[({{<]\s?{}\s?[\])}}>]\s?"
-AT = _BRACKETED.format("(?:at|@)") + r"|(?<=[a-z0-9]) at (?=[a-z0-9-]+(?: dot |\s?[\[({<]\s?dot))"
 DOT = _BRACKETED.format(r"(?:dot|\.)") + r"|(?<=[a-z0-9]) dot (?=[a-z0-9])"
+# A bare "at" counts only before a domain with a disguised dot: "look at example.com" is ordinary prose.
+AT = _BRACKETED.format("(?:at|@)") + rf"|(?<=[a-z0-9]) at (?=[a-z0-9-]+(?:\.[a-z0-9-]+)*(?:{DOT}))"
 DISGUISE = re.compile(
     rf"(?P<digits>\b(?:plus[ -])?{_DIGIT}(?:[ ,.-]{{1,2}}{_DIGIT}){{6,}}\b)|(?P<at>{AT})|(?P<dot>{DOT})", re.IGNORECASE)
 LOOK_ALIKE = re.compile("[" + "".join(map(chr, PLAIN)) + "]")

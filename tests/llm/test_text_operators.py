@@ -128,6 +128,10 @@ def test_personal_data_keeps_source_places():
     found = {
         "mail jane.doe@example.com now": "email:5:25",
         "mail jane.doe (at) example (dot) com now": "email:5:36",
+        "mail jane at example[.]com now": "email:5:26",
+        "mail jane at mail.example dot com now": "email:5:33",
+        "mail jane at mail dot example (dot) com now": "email:5:39",
+        "look at example.com now": "",
         "call five five five one two three four five six seven ok": "phone:5:53",
         "look at the house. We dot the i at home": "",
         "from 10.0.0.255 to 10.0.0.256": "ip:5:15",
