@@ -92,13 +92,34 @@ LOOK_ALIKE = re.compile("[" + "".join(map(chr, PLAIN)) + "]")
 BRACKETS = re.compile(r"[\[({<]\s?(?:at|@|dot|\.)\s?[\])}>]")
 
 
-def may_hide(text: str) -> bool:
-    """Whether the second reading can differ from the text: quick to tell, and false for most texts."""
+
+def _lowered(text: str) -> str:
+    """The text in lower case, with the other letters that match i and s when case is ignored replaced by these."""
     lowered = text.lower()
+    return lowered if lowered.isascii() else lowered.replace("i\u0307", "i").replace("ı", "i").replace("ſ", "s")
+
+
+# Bytes of ASCII letters, digits and the underscore; all others part words.
+_WORD_PARTS = bytes(b if chr(b).isalnum() and b < 0x80 or b == 0x5F else 0x20 for b in range(256))
+
+
+def _word_parts(lowered: str) -> list[bytes]:
+    return lowered.encode("ascii", "replace").translate(_WORD_PARTS).split()
+
+
+# Each spelled digit by its longest part in ASCII, like "nf" of "fünf".
+_SPELLED_PARTS = frozenset(max(_word_parts(word), key=len) for word in SPELLED)
+
+
+def may_hide(text: str) -> bool:
+    """Whether the second reading can differ from the text: quick to tell, and false for most texts.
+
+    It's true for every text in which ``DISGUISE`` or ``LOOK_ALIKE`` finds something.
+    """
+    lowered = _lowered(text)
     if " dot " in lowered or BRACKETS.search(lowered) or not text.isascii() and LOOK_ALIKE.search(text):
         return True
-    words = lowered.replace("-", " ").replace(",", " ").replace(".", " ").split()
-    return sum(map(SPELLED.__contains__, words)) >= 6
+    return sum(map(_SPELLED_PARTS.__contains__, _word_parts(lowered))) >= 7
 
 
 def undisguised(text: str) -> tuple[str, list[int], list[int], list[Span]]:
@@ -110,7 +131,7 @@ def undisguised(text: str) -> tuple[str, list[int], list[int], list[Span]]:
     out, there, here, changed, size, last = [], [0], [0], [], 0, 0
     for m in DISGUISE.finditer(plain):
         if m["digits"]:
-            words = re.findall(r"\w+", m[0].lower())
+            words = re.findall(r"\w+", _lowered(m[0]))
             new = "".join("+" if w == "plus" else SPELLED[w] for w in words)
         else:
             new = "@" if m["at"] else "."

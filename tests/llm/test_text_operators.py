@@ -133,6 +133,9 @@ def test_personal_data_keeps_source_places():
         "mail jane at mail dot example (dot) com now": "email:5:39",
         "look at example.com now": "",
         "call five five five one two three four five six seven ok": "phone:5:53",
+        "call (five five five one two three four)": "phone:6:39",
+        "call “fünf fünf fünf eins zwei drei vier”!": "phone:6:40",
+        "call /SİX SIX SIX ONE TWO THREE FOUR/": "phone:6:36",
         "look at the house. We dot the i at home": "",
         "from 10.0.0.255 to 10.0.0.256": "ip:5:15",
     }
@@ -141,6 +144,21 @@ def test_personal_data_keeps_source_places():
     assert personal_data.masked("mail jane.doe@example.com now") == "mail <EMAIL> now"
 
 
+def test_the_quick_test_misses_no_disguise():
+    rng = random.Random(8)
+    parts = [*personal_data.SPELLED, "ſeven", "plus", "at", "dot", "@", "example", "word"]
+    marks = [*[" "] * 40, ", ", "-", ".", "(", ")", "[", "]", "“", "”", "\xa0", "/", "\n"]
+    hidden = 0
+    for _ in range(20000):
+        text = "".join(rng.choice(parts[:41] if rng.random() < 0.9 else parts) + rng.choice(marks)
+                       for _ in range(rng.randint(6, 12)))
+        text = rng.choice(marks) + text
+        if personal_data.undisguised(text)[3]:
+            hidden += 1
+            assert personal_data.may_hide(text), text
+    assert hidden > 1000
+
+
 def test_licences_are_found_at_their_words(spark):
     docs = texts(spark, ODD + ["x All rights reserved. Licensed under CC BY-NC 4.0.", "general license public"])
     got = {r["doc_id"]: r["r"] for r in docs.select("doc_id", license_scan.licenses(docs).alias("r")).collect()}
