@@ -34,12 +34,11 @@ SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 
 
 def _window_keys(tokens: Column) -> Column:
-    """A key for each three-word window: a hash of its words, with its place in the low bits."""
-    return bind(tokens, lambda w: bind(
-        (F.pow(F.lit(2), F.length(F.bin(F.size(w)))) - 1).cast("long"), lambda low: F.slice(
-            F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2))
-                        .bitwiseAND(F.bitwise_not(low)).bitwiseOR(i.cast("long"))),
-            1, F.greatest(F.size(w) - 2, F.lit(0)))))
+    """A key for each three-word window: a hash of its words, and its place."""
+    return bind(tokens, lambda w: F.slice(
+        F.transform(w, lambda x, i: F.struct(
+            F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)).alias("hash"), i.alias("place"))),
+        1, F.greatest(F.size(w) - 2, F.lit(0))))
 
 
 def _covered_words(keys: Column) -> Column:
@@ -49,11 +48,10 @@ def _covered_words(keys: Column) -> Column:
     each repeated window then adds the words that the one before it didn't cover.
     """
     def places(s: Column) -> Column:
-        low = (F.pow(F.lit(2), F.length(F.bin(F.size(s) + 2))) - 1).cast("long")
-        return bind(low, lambda low: F.transform(
-            F.filter(s, lambda x, k: bind(x.bitwiseOR(low), lambda key:
-                     key.eqNullSafe(F.get(s, k - 1).bitwiseOR(low)) | key.eqNullSafe(F.get(s, k + 1).bitwiseOR(low)))),
-            lambda x: x.bitwiseAND(low)))
+        return F.transform(
+            F.filter(s, lambda x, k: x["hash"].eqNullSafe(F.get(s, k - 1)["hash"])
+                     | x["hash"].eqNullSafe(F.get(s, k + 1)["hash"])),
+            lambda x: x["place"])
 
     return bind(F.sort_array(bind(keys, places)), lambda p: F.aggregate(
         F.transform(p, lambda i, k: F.least(F.lit(3), i - F.coalesce(F.get(p, k - 1), F.lit(-3)))),

@@ -73,6 +73,13 @@ def test_repeated_words_equal_a_count_of_windows(spark):
         assert (row["n_words"], row["n_repeat_words"]) == (len(words), len(covered))
 
 
+def test_long_texts_have_no_false_repeats(spark):
+    # The hashes of the first and the last three words differ in their low 20 bits only.
+    text = "w16965254 y z " + "a " * 600_000 + "w17383103 y z"
+    row = quality_rules.with_signals(texts(spark, [text])).select("_signals.*").first()
+    assert (row["n_words"], row["n_repeat_words"]) == (600_006, 600_000)
+
+
 def test_rules_part_good_from_bad_without_labels(spark):
     rng = random.Random(4)
     plain = [" ".join(rng.choices(["The", "river", "of", "stones", "and", "light.", "in", "winter", "was", "calm."]
