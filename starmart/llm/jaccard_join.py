@@ -274,6 +274,14 @@ def groups(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: in
     an empty table gives an empty one. Rows may share an id or have none: a group's
     id is then the smallest one that isn't NULL.
     """
+    return _grouped(docs, key, text, percent).drop("label")
+
+
+def _grouped(docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
+    """The rows of ``groups`` with a ``label`` that parts groups whose smallest ids are equal.
+
+    For documents without words it's the hash of the text.
+    """
     docs = docs.select(F.col(key).cast("long").alias("id"), F.xxhash64(text).alias("copy"), F.col(text).alias("text"))
     surveyed = cut_lineage(docs.mapInArrow(
         _survey, "id long, copy long, size long, node long, part int, counts binary"))
@@ -281,25 +289,45 @@ def groups(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: in
     table = surveyed.where("part is not null").groupBy("part").applyInArrow(
         lambda t: _added(t), "part int, counts binary").orderBy("part").collect()
     if not table:
-        return info.select("id", "copy", "size", F.col("id").alias("group"))
+        return info.select("id", "copy", "size", F.col("id").alias("group"), F.col("copy").alias("label"))
     edges = cut_lineage(_links(docs, info, b"".join(bytes(r["counts"]) for r in table), percent))
     ends = edges.select(F.col("src").alias("id")).union(edges.select("dst")).distinct()
     labels = connected_components(ends, edges).withColumnRenamed("id", "node")
     nodes = info.where("node is not null").groupBy("node").agg(F.min("id").alias("_first"))
     linked = nodes.join(labels, "node")
     firsts = linked.groupBy("label").agg(F.min("_first").alias("_group"))
-    named = nodes.join(linked.join(firsts, "label").select("node", "_group"), "node", "left").select(
-        "node", F.coalesce("_group", "_first").alias("_group"))
+    named = nodes.join(linked.join(firsts, "label").select("node", "_group", "label"), "node", "left").select(
+        "node", F.coalesce("_group", "_first").alias("_group"), F.coalesce("label", "node").alias("label"))
     return info.join(named, "node", "left").select(
-        "id", "copy", "size", F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("_group")).alias("group"))
+        "id", "copy", "size", F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("_group")).alias("group"),
+        F.coalesce("label", "copy").alias("label"))
 
 
 def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
-    """``docs`` without those whose group has a smaller id, with the columns of ``docs``.
+    """``docs`` with a single row of each group, one with the group's id, and with the columns of ``docs``.
 
-    Rows that repeat another's id and text stay or go together with it.
+    Rows without words are alone, so only those that repeat another's id and text go.
     """
-    found = groups(docs, key, text, percent).where(~F.col("id").eqNullSafe(F.col("group")))
-    gone = cut_lineage(found.select(F.col("id").alias("_id"), F.col("copy").alias("_copy")).distinct())
-    side = F.broadcast(gone) if gone.count() <= MOST_BROADCAST else gone
-    return docs.join(side, docs[key].eqNullSafe(side["_id"]) & (F.xxhash64(docs[text]) == side["_copy"]), "left_anti")
+    found = cut_lineage(_grouped(docs, key, text, percent))
+    first = F.col("id").eqNullSafe(F.col("group"))
+    # Rows that share their group's id: those with the smallest hash of a text stay, and one of them in the end.
+    shared = cut_lineage(found.where(first & (F.col("id").isNotNull() | (F.col("size") > 0))).groupBy("label", "id").agg(
+        F.min("copy").alias("_least"), F.count("*").alias("_rows")).where("_rows > 1"))
+    gone = found.where(~first).select(F.col("id").alias("_id"), F.col("copy").alias("_copy"))
+    repeated = not shared.isEmpty()
+    if repeated:
+        others = found.join(shared.withColumnRenamed("id", "_id"), "label").where(
+            F.col("id").eqNullSafe(F.col("_id")) & (F.col("copy") != F.col("_least")))
+        gone = gone.union(others.select("id", "copy"))
+    kept = _matched(docs, key, text, cut_lineage(gone.distinct()), "left_anti")
+    if not repeated:
+        return kept
+    pairs = shared.select(F.col("id").alias("_id"), F.col("_least").alias("_copy")).distinct()
+    once = _matched(kept, key, text, pairs, "left_semi").withColumn("_text", F.xxhash64(text)).dropDuplicates([key, "_text"])
+    return _matched(kept, key, text, pairs, "left_anti").unionByName(once.drop("_text"))
+
+
+def _matched(docs: DataFrame, key: str, text: str, pairs: DataFrame, how: str) -> DataFrame:
+    """``docs`` joined with pairs of an id and a text's hash."""
+    side = F.broadcast(pairs) if pairs.count() <= MOST_BROADCAST else pairs
+    return docs.join(side, docs[key].eqNullSafe(side["_id"]) & (F.xxhash64(docs[text]) == side["_copy"]), how)

@@ -116,6 +116,15 @@ def test_groups_equal_brute_force(spark):
     assert jaccard_join.groups(texts(spark, [])).count() == 0
 
 
+def test_one_row_stays_of_rows_that_share_an_id(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, long), (1, long), (1, long + " more"), (2, long), (1, "another text"), (3, "alone"), (3, "alone"),
+            (4, ""), (4, ""), (None, ""), (None, ""), (None, "no id"), (None, "no id")]
+    kept = jaccard_join.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r["doc_id"], r["text"][:2]) for r in kept) == {
+        (1, "w0"): 1, (1, "an"): 1, (3, "al"): 1, (4, ""): 1, (None, ""): 2, (None, "no"): 1}
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(6)
     rows = [(i, "w " * rng.randint(0, 9), rng.choice(["a", "a", "a", "b", "c", None])) for i in range(2000)]
