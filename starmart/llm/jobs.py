@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import (byte_bpe, chat_format, host_trust, jaccard_join, license_scan, personal_data, quality_rules, source_mixing,
-                          token_counts)
+from starmart.llm import (byte_bpe, chat_format, host_trust, jaccard_join, license_scan, personal_data, quality_rules, repeat_index,
+                          source_mixing, source_terms, token_counts)
 from starmart.llm.text import whole
 from starmart.session import cut_lineage
 
@@ -97,3 +97,16 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's number of shingles and the group of near-copies that it belongs to."""
     found = jaccard_join.groups(_table(spark, sf_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("group").alias("component_id"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What remains of every document without passages of 400 bytes that also occur elsewhere, as digests."""
+    found = repeat_index.without_repeats(_table(spark, sf_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The words that mark each source, and how far the sources of a language lie apart."""
+    return source_terms.divergence(_table(spark, sf_dir, "documents"))
