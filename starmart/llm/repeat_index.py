@@ -201,7 +201,7 @@ class RepeatIndex:
     def _settled(self, parts: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
         """Ranges whose whole text repeats; then one range for each text of those that begin alike but differ."""
         texts = self._stored(parts.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct(*RANGE)).alias("one")), name)
-        several = texts.groupBy("core").agg(F.count("*").alias("_n")).where("_n > 1")
+        several = self._stored(texts.groupBy("core").agg(F.count("*").alias("_n")).where("_n > 1").select("core"), f"{name}_apart")
         settled = parts.join(texts.where("n > 1").select("core", "whole"), ["core", "whole"], "left_semi")
         return settled.select("id", "copy", "first", "last"), texts.join(several, "core", "left_semi").select("one.*")
 
@@ -213,7 +213,8 @@ class RepeatIndex:
         """Ranges of windows (``id``, ``copy``, ``first``, ``last``) that repeat; ``docs`` are all texts added."""
         if not self.batches:
             raise ValueError("no texts were added")
-        cores = reduce(DataFrame.union, self.repeated).distinct()
+        # Stored first, so that the join can split a passage that very many texts share.
+        cores = self._stored(reduce(DataFrame.union, self.repeated).distinct(), "cores")
         found = self._stored(reduce(DataFrame.union, self.batches).join(cores, "core", "left_semi"), "found")
         settled, unsure = self._settled(found, "ranges")
         of_text = unsure.groupBy("id", "copy").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("_ranges"))
