@@ -22,7 +22,7 @@ from starmart.llm.text import whole, written
 from starmart.operators.topn import top_n_per_group
 
 UNIT = 1_000_000_000
-SHARD = 1 << 24  # bytes of text sorted at a time
+SHARD = 1 << 23  # bytes of text sorted at a time
 SLICE = 4096  # words compared between all sources of a language at a time
 
 # Words are runs of ASCII letters and of all characters beyond ASCII; A-Z count as a-z.
