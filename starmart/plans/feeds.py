@@ -18,6 +18,7 @@ returns the result of the function it is named after, as a lazy DataFrame
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -32,7 +33,7 @@ from starmart.plans import star
 from starmart.session import cut_lineage, new_run_folder, state_folder
 from starmart.sources import catalog
 from starmart.sources import staged as S
-from starmart.sources.tables import Sources
+from starmart.sources.tables import Sources, source_version
 
 FEED_ORDER = ("landed_at", "file_name", "line_no")
 FILE_DATE_PATTERN = r"_([0-9]{8})\.csv$"
@@ -314,19 +315,37 @@ def customer_change_summary(history: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- incremental load
 
 
+LEDGER_BLOCK = 1 << 16  # line numbers compared together
+
+
+def _block() -> Column:
+    return F.floor(F.col("line_no") / LEDGER_BLOCK).alias("block")
+
+
+def line_ranges(lines: DataFrame) -> DataFrame:
+    """The line numbers of each delivery as unbroken ``ranges`` (first, last), block by block.
+
+    A block has a bounded number of lines, so one huge file never falls to a single task.
+    """
+    numbers = lines.groupBy("file_name", "landed_at", _block()).agg(F.sort_array(F.collect_set("line_no")).alias("_n"))
+    first = F.array_except("_n", F.transform("_n", lambda n: n + 1))
+    last = F.array_except("_n", F.transform("_n", lambda n: n - 1))
+    return numbers.select("file_name", "landed_at", "block", F.arrays_zip(first.alias("first"), last.alias("last")).alias("ranges"))
+
+
 class IncrementalInvoiceLoad:
     """Restartable load of staged invoice files into a target folder.
 
-    Each file name is loaded once, from its earliest delivery; later deliveries
-    of a loaded name are skipped even if their lines differ. A delivery may come in
-    several batches: its lines are added batch by batch. Accepted rows and
-    quarantined lines are written partitioned by file name and batch with dynamic
-    partition overwrite, and the ledger of loaded deliveries is appended only after
-    both writes commit. A run stopped anywhere is simply run again: a file
-    whose rows were written but not yet recorded is rewritten in place, never
-    doubled, and recorded files are never reloaded.
+    Of each file name only the earliest delivery counts. It may land in any number of parts, in
+    any order: the ledger lists the ranges of lines that were loaded, and a run loads the
+    others. Each run writes accepted rows and quarantined lines to folders of its own, which
+    count once the ledger lists the run. A run stopped anywhere is simply run again; what it
+    left behind is never read.
     """
 
+    LEDGER = ("file_name string, landed_at timestamp_ntz, block bigint, ranges array<struct<first: bigint, last: bigint>>, "
+              "run string, batch bigint, recorded_at timestamp")
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.target = f"{folder}/target"
@@ -334,42 +353,51 @@ class IncrementalInvoiceLoad:
         self.ledger = f"{folder}/ledger"
 
     def loaded(self) -> DataFrame:
-        """The ledger: each loaded delivery with the batches that brought its lines."""
+        """The ledger: ranges of loaded lines, with the run and the batch that brought them."""
         try:
-            return self.spark.read.parquet(self.ledger).select("file_name", "landed_at", "batch")
+            return self.spark.read.schema(self.LEDGER).parquet(self.ledger)
         except AnalysisException as exc:
             if exc.getCondition() != "PATH_NOT_FOUND":
                 raise
             # Before the first run there is no ledger: nothing is loaded yet.
-            return self.spark.createDataFrame([], "file_name string, landed_at timestamp_ntz, batch bigint")
+            return self.spark.createDataFrame([], self.LEDGER)
 
     def run(self, staged: DataFrame, batch: int = 0) -> None:
-        """Load what is new in ``staged``; a repeated ``batch`` adds nothing to what it loaded before."""
-        known = self.loaded().groupBy("file_name").agg(
-            F.min("landed_at").alias("_landed"), F.collect_set("batch").alias("_batches"))
-        todo = cut_lineage(
-            earliest_deliveries(staged, S.INVOICE_PREFIX).join(known, "file_name", "left")
-            .where(F.col("_landed").isNull()
-                   | (F.col("_landed") == F.col("landed_at")) & ~F.array_contains("_batches", batch))
-            .select("file_name", "landed_at", F.lit(batch).cast("bigint").alias("batch")))
-        lines = S.data_lines(staged.join(todo, ["file_name", "landed_at"], "left_semi"),
-                             S.INVOICE_PREFIX)
+        """Load the lines of ``staged`` that the ledger doesn't list yet; ``batch`` labels them for :meth:`table`."""
+        delivery = ["file_name", "landed_at"]
+        ledger = self.loaded()
+        earliest = earliest_deliveries(staged.select(*delivery).unionByName(ledger.select(*delivery)), S.INVOICE_PREFIX)
+        known = ledger.groupBy(*delivery, "block").agg(F.flatten(F.collect_list("ranges")).alias("_loaded"))
+        is_loaded = F.exists("_loaded", lambda r: F.col("line_no").between(r["first"], r["last"]))
+        lines = (staged.join(earliest, delivery, "left_semi").withColumn("block", _block()).join(known, [*delivery, "block"], "left")
+                 .where(~F.coalesce(is_loaded, F.lit(False))))
         parsed = cut_lineage(S.parse_lines(lines, schemas.INVOICE))
-        result = S.split_result(parsed, schemas.INVOICE)
-        for df, path in ((result.accepted, self.target), (result.rejected, self.quarantine)):
-            (df.withColumn("batch", F.lit(batch).cast("bigint"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("file_name", "batch").parquet(path))
-        todo.withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(self.ledger)
+        if parsed.isEmpty():
+            return
+        run = uuid.uuid4().hex
+        result = S.split_result(parsed.where("line_no > 1"), schemas.INVOICE)
+        result.accepted.write.parquet(f"{self.target}/run={run}")
+        result.rejected.write.parquet(f"{self.quarantine}/run={run}")
+        (line_ranges(parsed).select("*", F.lit(run).alias("run"), F.lit(batch).cast("bigint").alias("batch"),
+                                    F.current_timestamp().alias("recorded_at"))
+         .write.mode("append").parquet(self.ledger))
 
     def table(self, batch: int | None = None) -> DataFrame:
-        """Accepted rows of all batches, or of one. Before any row is accepted the table is empty."""
+        """Accepted rows of the earliest delivery of every file, of all batches or of one."""
         schema = T.StructType([
-            T.StructField("line_no", T.LongType()), T.StructField("landed_at", T.TimestampNTZType()),
-            *schemas.INVOICE.fields, T.StructField("file_name", T.StringType()), T.StructField("batch", T.LongType())])
-        rows = self.spark.read.schema(schema).parquet(self.target)
-        rows = rows if batch is None else rows.where(F.col("batch") == batch)
-        return rows.select("file_name", "line_no", "landed_at", *INVOICE_COLUMNS)
+            T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
+            T.StructField("landed_at", T.TimestampNTZType()), *schemas.INVOICE.fields, T.StructField("run", T.StringType())])
+        ledger = self.loaded()
+        runs = ledger if batch is None else ledger.where(F.col("batch") == batch)
+        valid = runs.join(earliest_deliveries(ledger, S.INVOICE_PREFIX), ["file_name", "landed_at"], "left_semi")
+        try:
+            rows = self.spark.read.schema(schema).parquet(self.target)
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            rows = self.spark.createDataFrame([], schema)
+        return rows.join(valid, ["file_name", "landed_at", "run"], "left_semi").select(
+            "file_name", "line_no", "landed_at", *INVOICE_COLUMNS)
 
 
 # ---------------------------------------------------------------- jobs
@@ -427,29 +455,31 @@ def peak_sales_hours_job(spark: SparkSession, root: str) -> DataFrame:
     return peak_sales_hours(Sources(spark, root).staged_lines)
 
 
-def _state(spark: SparkSession, purpose: str, root: str, folder: str | None) -> catalog.StoredTable:
-    return catalog.StoredTable(spark, folder or state_folder(spark, purpose, root))
+def _state(spark: SparkSession, purpose: str, root: str, folder: str | None, source: str) -> catalog.StoredTable:
+    """The table stored by earlier runs over the same files of ``source``; if those were replaced, a new one."""
+    version = source_version(spark, root, source)
+    return catalog.StoredTable(spark, f"{folder or state_folder(spark, purpose, root)}/{version}")
 
 
 def invoice_upsert_from_feed_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Merges into the table stored in ``folder``; the first run starts from the source table."""
-    table = _state(spark, "invoice_upsert", root, folder)
+    """Merges into the table stored in ``folder``; starts from the source table at first and when that is replaced."""
+    table = _state(spark, "invoice_upsert", root, folder, "invoice")
     before = table.current() or Sources(spark, root).invoice
     feed = _loaded_invoices(spark, root, "invoice_upsert_from_feed")
     return table.replace(upsert_latest(before, feed, "InvoiceId", INVOICE_COLUMNS))
 
 
 def customer_scd1_upsert_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Merges into the table stored in ``folder``; the first run starts from the source table."""
+    """Merges into the table stored in ``folder``; starts from the source table at first and when that is replaced."""
     src = Sources(spark, root)
-    table = _state(spark, "customer_scd1", root, folder)
+    table = _state(spark, "customer_scd1", root, folder, "buyer")
     return table.replace(customer_scd1(table.current() or src.buyer, src.staged_lines))
 
 
 def customer_scd0_append_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Appends to the table stored in ``folder``; the first run stores the source table there."""
     src = Sources(spark, root)
-    table = _state(spark, "customer_scd0", root, folder)
+    table = _state(spark, "customer_scd0", root, folder, "buyer")
     known = table.current() or table.replace(src.buyer.select(*CUSTOMER_COLUMNS))
     first = latest_per_key(customer_feed(src.staged_lines), "CustomerId", CUSTOMER_COLUMNS, first=True)
     return table.append(cut_lineage(first.join(known.select("CustomerId"), "CustomerId", "left_anti")
@@ -462,7 +492,7 @@ def dim_customer_refresh_job(spark: SparkSession, root: str, folder: str | None
     Each version notes the largest key given before it, so no key is given twice.
     """
     src = Sources(spark, root)
-    table = _state(spark, "dim_customer", root, folder)
+    table = _state(spark, "dim_customer", root, folder, "buyer")
     dimension = table.current() or table.replace(star.dim_customer(src.buyer))
     highest = max(table.note(), dimension.agg(F.max("dim_CustomerId")).first()[0] or 0)
     return table.replace(refreshed_customer_dimension(dimension, customer_feed(src.staged_lines), highest), highest)
@@ -471,7 +501,7 @@ def dim_customer_refresh_job(spark: SparkSession, root: str, folder: str | None
 def customer_scd2_history_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Stores the history in ``folder``, in place of that of the run before."""
     src = Sources(spark, root)
-    return _state(spark, "customer_scd2", root, folder).replace(customer_scd2(src.buyer, src.staged_lines))
+    return _state(spark, "customer_scd2", root, folder, "buyer").replace(customer_scd2(src.buyer, src.staged_lines))
 
 
 def customer_change_summary_job(spark: SparkSession, root: str) -> DataFrame:
@@ -480,7 +510,7 @@ def customer_change_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_incremental_load_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Loads what the ledger in ``folder`` doesn't list yet, and returns all that was loaded."""
+    """Loads the lines that the ledger in ``folder`` doesn't list yet, and returns all that was loaded."""
     loader = IncrementalInvoiceLoad(spark, folder or state_folder(spark, "feed_incremental_load", root))
     loader.run(Sources(spark, root).staged_lines)
     return loader.table()

@@ -26,6 +26,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def source_version(spark: SparkSession, root: str, name: str) -> str:
+    """A short name for the present files of a source table: it changes when a file is replaced, added or removed.
+
+    Only names, sizes and times of the files are read.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{root.rstrip('/')}/{name}.parquet")
+             .select("path", "length", "modificationTime"))
+    found = files.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("hash")).first()
+    return f"{found['n']}-{(found['hash'] or 0) & (1 << 64) - 1:016x}"
+
+
 @dataclass(frozen=True)
 class Sources:
     """Lazy handles on the eleven source tables (and the landing area)."""

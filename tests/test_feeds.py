@@ -127,17 +127,48 @@ def test_incremental_load_resumes_without_loss_or_doubling(spark, src):
     loader = feeds.IncrementalInvoiceLoad(spark, folder)
     loader.run(staged.where(F.col("landed_at") <= cut))
     # A stopped run: rows of the next files were written but the ledger was not updated.
-    stopped = staged.where(F.col("landed_at") > cut)
-    todo = feeds.earliest_deliveries(stopped, S.INVOICE_PREFIX).join(
-        loader.loaded(), "file_name", "left_anti")
-    partial = S.load_staged_invoices(stopped.join(todo, ["file_name", "landed_at"], "left_semi"))
-    (partial.accepted.withColumn("batch", F.lit(0)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_name", "batch").parquet(loader.target))
+    stopped = S.load_staged_invoices(staged.where(F.col("landed_at") > cut))
+    stopped.accepted.write.parquet(f"{loader.target}/run=stopped")
     loader.run(staged)
     loader.run(staged)
     assert_same_rows(spark_rows(loader.table()), norm_rows(tuple(r) for r in expected))
 
 
+def test_a_delivery_in_parts_is_loaded_whole(spark):
+    # Made-up invoices. The file lands again later with other values, which don't count.
+    def lines(numbers, landed="2024-01-02", total=1):
+        return spark.createDataFrame(
+            [("invoices_s1_20240101.csv", n, f"{n},7,2024-01-01,a,b,c,d,e,{total}" if n > 1 else "header") for n in numbers],
+            "file_name string, line_no long, line string").withColumn("landed_at", F.lit(landed).cast("timestamp_ntz"))
+
+    loader = feeds.IncrementalInvoiceLoad(spark, new_run_folder(spark, "test_parts"))
+    again = lines(range(1, 70_000, 7_000), "2024-01-03", 2)
+    for part in (again, lines([5, 6, 9]), lines([1, 2, 3]).union(again), lines([3, 4, 5, 70_000]), lines([7, 8]), lines(range(1, 10))):
+        loader.run(part)
+    rows = loader.table().collect()
+    assert sorted(r.line_no for r in rows) == [2, 3, 4, 5, 6, 7, 8, 9, 70_000]
+    assert {r.Total for r in rows} == {1}
+    ranges = feeds.line_ranges(lines([1, 2, 3, 7, 9, 10, 70_000])).orderBy("block").collect()
+    assert [tuple(r) for row in ranges for r in row.ranges] == [(1, 3), (7, 7), (9, 10), (70_000, 70_000)]
+
+
+@pytest.mark.parametrize("job, source", [
+    (feeds.invoice_upsert_from_feed_job, "invoice"), (feeds.customer_scd0_append_job, "buyer"),
+    (feeds.customer_scd1_upsert_job, "buyer"), (feeds.dim_customer_refresh_job, "buyer")], ids=lambda x: getattr(x, "__name__", x))
+def test_a_replaced_source_starts_anew(spark, small_dir, tmp_path, job, source):
+    root = str(tmp_path / "tables")
+    src = Sources(spark, small_dir)
+    src.staged_lines.write.parquet(f"{root}/staged_lines.parquet")
+    key = getattr(src, source).columns[0]
+    for rows in (getattr(src, source), getattr(src, source).where(f"{key} % 3 = 0")):
+        rows.write.mode("overwrite").parquet(f"{root}/{source}.parquet")
+        for name in ("staged_lines", source):
+            spark.catalog.refreshByPath(f"{root}/{name}.parquet")
+        got = spark_rows(job(spark, root))
+        assert_same_rows(got, spark_rows(job(spark, root, str(tmp_path / f"fresh{rows.count()}"))))
+        assert_same_rows(got, spark_rows(job(spark, root)))
+
+
 @pytest.mark.parametrize("job", [
     feeds.invoice_upsert_from_feed_job, feeds.customer_scd0_append_job, feeds.customer_scd1_upsert_job,
     feeds.customer_scd2_history_job, feeds.dim_customer_refresh_job, feeds.feed_incremental_load_job],
