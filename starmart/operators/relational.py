@@ -45,11 +45,6 @@ def smallest_per_key(df: DataFrame, key: str, values: Sequence[str],
             .agg(*[F.min(v).alias(n) for v, n in zip(values, names)]))
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact repeated rows once (NULLs equal)."""
-    return df.distinct()
-
-
 def project(df: DataFrame, mapping: dict[str, Column | str]) -> DataFrame:
     """Pick, order and rename columns: ``{output_name: column}``."""
     return df.select([(F.col(c) if isinstance(c, str) else c).alias(a) for a, c in mapping.items()])

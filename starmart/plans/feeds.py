@@ -409,21 +409,27 @@ def _loaded(spark: SparkSession, lines: DataFrame, prefix: str, schema: T.Struct
     return S.stored(parsed, schema, new_run_folder(spark, purpose)).accepted
 
 
-def _loaded_invoices(spark: SparkSession, root: str, purpose: str) -> DataFrame:
+def loaded_invoices(spark: SparkSession, root: str, purpose: str) -> DataFrame:
+    """Accepted invoice rows of all deliveries; the rejected lines stay in a new folder for ``purpose``."""
     return _loaded(spark, Sources(spark, root).staged_lines, S.INVOICE_PREFIX, schemas.INVOICE, purpose)
 
 
+def loaded_customers(spark: SparkSession, root: str, purpose: str) -> DataFrame:
+    """Accepted customer rows of all deliveries; the rejected lines stay in a new folder for ``purpose``."""
+    return _loaded(spark, Sources(spark, root).staged_lines, S.CUSTOMER_PREFIX, schemas.CUSTOMER, purpose)
+
+
 def load_staged_invoices_job(spark: SparkSession, root: str) -> DataFrame:
-    return _loaded_invoices(spark, root, "load_staged_invoices")
+    return loaded_invoices(spark, root, "load_staged_invoices")
 
 
 def load_staged_customers_job(spark: SparkSession, root: str) -> DataFrame:
-    return _loaded(spark, Sources(spark, root).staged_lines, S.CUSTOMER_PREFIX, schemas.CUSTOMER, "load_staged_customers")
+    return loaded_customers(spark, root, "load_staged_customers")
 
 
 def daily_sales_restatement_job(spark: SparkSession, root: str) -> DataFrame:
     before = Sources(spark, root).invoice
-    feed = _loaded_invoices(spark, root, "daily_sales_restatement/lines")
+    feed = loaded_invoices(spark, root, "daily_sales_restatement/lines")
     after = daily_sales(upsert_latest(before, feed, "InvoiceId", INVOICE_COLUMNS))
     folder = new_run_folder(spark, "daily_sales_restatement")
     catalog.write_new(after, folder)
@@ -465,14 +471,19 @@ def invoice_upsert_from_feed_job(spark: SparkSession, root: str, folder: str | N
     """Merges into the table stored in ``folder``; starts from the source table at first and when that is replaced."""
     table = _state(spark, "invoice_upsert", root, folder, "invoice")
     before = table.current() or Sources(spark, root).invoice
-    feed = _loaded_invoices(spark, root, "invoice_upsert_from_feed")
+    feed = loaded_invoices(spark, root, "invoice_upsert_from_feed")
     return table.replace(upsert_latest(before, feed, "InvoiceId", INVOICE_COLUMNS))
 
 
+def customer_table(spark: SparkSession, root: str, folder: str | None = None) -> catalog.StoredTable:
+    """The customer table that the type 1 merge keeps in ``folder``."""
+    return _state(spark, "customer_scd1", root, folder, "buyer")
+
+
 def customer_scd1_upsert_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Merges into the table stored in ``folder``; starts from the source table at first and when that is replaced."""
     src = Sources(spark, root)
-    table = _state(spark, "customer_scd1", root, folder, "buyer")
+    table = customer_table(spark, root, folder)
     return table.replace(customer_scd1(table.current() or src.buyer, src.staged_lines))
 
 

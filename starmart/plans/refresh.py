@@ -29,6 +29,9 @@ from starmart.sources.tables import Sources
 
 STAR_TABLES = ("dim_date", "dim_time", "dim_employee", "dim_customer", "fact_sales", "dim_track")
 
+# The largest tables are stored by the key that joins them.
+BUCKETED = {"invoice": "InvoiceId", "invoiceline": "InvoiceId"}
+
 # The row the original load inserts by hand into the track table after its file load.
 ORIGINAL_TRACK_PATCH = (
     {
@@ -62,22 +65,28 @@ def staging_names(database: str) -> list[str]:
     return [f"{database}.{name}_staging" for name in schemas.SOURCES]
 
 
+# What each star table is built from.
+STAR_READS = {
+    "dim_date": ("invoice",), "dim_time": ("invoice",), "dim_employee": ("employee",), "dim_customer": ("buyer",),
+    "fact_sales": ("invoiceline", "invoice"),
+    "dim_track": ("track", "album", "artist", "genre", "mediatype", "playlisttrack", "playlist"),
+}
+
+
+def star_table(name: str, table: Callable[[str], DataFrame]) -> DataFrame:
+    """A star table over the sources that ``table`` returns by name."""
+    builds = {"dim_date": star.dim_date, "dim_time": star.dim_time, "dim_employee": star.dim_employee,
+              "dim_customer": star.dim_customer, "fact_sales": star.fact_sales, "dim_track": star.dim_track}
+    return builds[name](*[table(source) for source in STAR_READS[name]])
+
+
 def build_star_tables(spark: SparkSession, database: str, customers: str = "buyer") -> None:
     """Create the six star tables from the namespace's source tables."""
-    def t(name: str) -> DataFrame:
-        return spark.table(f"{database}.{name}")
-
-    builds = {
-        "dim_date": lambda: star.dim_date(t("invoice")),
-        "dim_time": lambda: star.dim_time(t("invoice")),
-        "dim_employee": lambda: star.dim_employee(t("employee")),
-        "dim_customer": lambda: star.dim_customer(t(customers)),
-        "fact_sales": lambda: star.fact_sales(t("invoiceline"), t("invoice")),
-        "dim_track": lambda: star.dim_track(t("track"), t("album"), t("artist"), t("genre"),
-                                            t("mediatype"), t("playlisttrack"), t("playlist")),
-    }
+    def table(name: str) -> DataFrame:
+        return spark.table(f"{database}.{customers if name == 'buyer' else name}")
+
     run_concurrently([
-        (lambda name=name: catalog.create_table_as(builds[name](), f"{database}.{name}"))
+        (lambda name=name: catalog.create_table_as(star_table(name, table), f"{database}.{name}"))
         for name in STAR_TABLES])
 
 
@@ -102,7 +111,7 @@ def refresh(spark: SparkSession, root: str, database: str,
                            location or new_run_folder(spark, f"warehouse/{database}"))
     src = Sources(spark, root)
     run_concurrently([
-        (lambda name=name: catalog.load_table(getattr(src, name), f"{database}.{name}"))
+        (lambda name=name: catalog.load_table(getattr(src, name), f"{database}.{name}", BUCKETED.get(name)))
         for name in schemas.SOURCES])
     catalog.insert_rows(spark, f"{database}.track", list(patches))
     build_star_tables(spark, database)
@@ -129,7 +138,7 @@ def refresh_from_files(spark: SparkSession, landing: str, database: str,
     def load(name: str) -> None:
         schema = files[name]
         loads[name] = load_csv(spark, landing, [f"{name}.csv"], schema, f"{folder}/{name}")
-        catalog.load_table(loads[name].accepted.select(*schema.fieldNames()), f"{database}.{name}")
+        catalog.load_table(loads[name].accepted.select(*schema.fieldNames()), f"{database}.{name}", BUCKETED.get(name))
 
     run_concurrently([(lambda name=name: load(name)) for name in files])
     catalog.insert_rows(spark, f"{database}.track", list(patches))

@@ -51,11 +51,14 @@ def top_artists(fact: DataFrame, dim_track: DataFrame, artist: DataFrame, k: int
     return top_k(counts, "Total", k, "Artist")
 
 
-def sales_by_year(fact: DataFrame, dim_date: DataFrame, k: int = 5) -> DataFrame:
-    """Years with the largest summed totals, joining line id to the date key."""
-    years = dim_date.select(F.col("dim_dateID"), F.col("year").alias("Year"))
-    joined = _fact_by_line(fact).join(years, F.col("InvoiceLineId") == F.col("dim_dateID"))
-    sums = joined.groupBy("Year").agg(F.sum("_f_total").cast(SUM_TYPE).alias("TotalSales"))
+def sales_by_year(fact: DataFrame, years: DataFrame, k: int = 5) -> DataFrame:
+    """Years with the largest summed totals, joining line id to the date key.
+
+    ``years`` gives each year's range of date keys (:func:`starmart.plans.star.year_keys`): one
+    row a year, whatever the data, so each line looks its year up where it is.
+    """
+    dated = fact.join(F.broadcast(years), F.col("InvoiceLineId").between(F.col("first"), F.col("last")))
+    sums = dated.groupBy(F.col("year").alias("Year")).agg(F.sum("Total").cast(SUM_TYPE).alias("TotalSales"))
     return top_k(sums, "TotalSales", k, "Year", measure_nulls_first=True)
 
 
@@ -104,7 +107,7 @@ def report_top_artists_job(spark: SparkSession, root: str) -> DataFrame:
 
 def report_sales_by_year_job(spark: SparkSession, root: str) -> DataFrame:
     src = Sources(spark, root)
-    return sales_by_year(star.fact_sales(src.invoiceline, src.invoice), star.dim_date(src.invoice))
+    return sales_by_year(star.fact_sales(src.invoiceline, src.invoice), star.year_keys(src.invoice))
 
 
 def report_genre_sales_job(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ calls work against any catalog the session is configured with.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,9 +37,17 @@ def replace_table(spark: SparkSession, name: str, schema: T.StructType) -> None:
     spark.createDataFrame([], schema).write.mode("overwrite").saveAsTable(name)
 
 
-def load_table(df: DataFrame, name: str) -> None:
-    """Write a typed source table, replacing an older one of that name, in one pass."""
-    df.write.mode("overwrite").saveAsTable(name)
+def load_table(df: DataFrame, name: str, key: str | None = None) -> None:
+    """Write a typed source table, replacing an older one of that name, in one pass.
+
+    With a ``key``, rows are stored in buckets by it, one sorted file for each. Tables
+    written alike are joined on the key where they lie, without a shuffle.
+    """
+    if key is None:
+        df.write.mode("overwrite").saveAsTable(name)
+        return
+    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    df.repartition(buckets, key).write.mode("overwrite").bucketBy(buckets, key).sortBy(key).saveAsTable(name)
 
 
 def append_table(df: DataFrame, name: str) -> None:
@@ -71,13 +79,6 @@ def insert_rows(spark: SparkSession, table: str, rows: Sequence[Mapping[str, obj
     append_table(literal_rows(spark, spark.table(table).schema, rows), table)
 
 
-def with_appended_rows(df: DataFrame, rows: Sequence[Mapping[str, object]]) -> DataFrame:
-    """``df`` plus the literal rows, keeping ``df``'s schema exactly."""
-    if not rows:
-        return df
-    return df.unionByName(literal_rows(df.sparkSession, df.schema, rows))
-
-
 def create_table_as(df: DataFrame, name: str) -> None:
     """Materialise a query as a new catalog table; fails if the table exists."""
     df.write.mode("errorifexists").saveAsTable(name)
@@ -113,6 +114,13 @@ class StoredTable:
         newest = self._newest()
         return self.spark.read.parquet(f"{self.folder}/{newest.path}") if newest else None
 
+    def outdated(self, keep: int = 1) -> list[str]:
+        """Folders of all but the newest ``keep`` versions, to delete once nobody reads them any more."""
+        if self._newest() is None:
+            return []
+        listed = self.spark.read.parquet(f"{self.folder}/versions").orderBy(F.desc("version")).offset(keep)
+        return [f"{self.folder}/{row.path}" for row in listed.collect()]
+
     def note(self) -> int:
         """The number kept with the newest version, 0 without one."""
         newest = self._newest()
@@ -134,6 +142,62 @@ class StoredTable:
         return self.spark.read.parquet(path)
 
 
+def content_of(df: DataFrame) -> str:
+    """A short name for the rows of a table: equal for equal rows in any order, repeats counted, NULLs equal."""
+    present = F.concat(*[F.when(F.col(c).isNull(), "0").otherwise("1") for c in df.columns])
+    found = df.select(F.xxhash64(present, *df.columns).cast("decimal(20,0)").alias("_h")).agg(
+        F.count("*").alias("n"), F.sum("_h").cast("string").alias("sum")).first()
+    return f"{found['n']}:{found['sum']}"
+
+
+class StepRecord:
+    """Tables written by the steps of a repeated run, each with a name for what the step read.
+
+    A step that has already ended with the same input isn't run again, so a stopped run goes on
+    from its last finished table. Tables are written to folders of their own and count once they
+    are recorded.
+    """
+
+    SCHEMA = "number long, step string, input string, path string, content string, columns string"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def finished(self) -> DataFrame:
+        """One row for each finished step and input."""
+        try:
+            return self.spark.read.schema(self.SCHEMA).parquet(f"{self.folder}/steps")
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], self.SCHEMA)
+
+    def newest(self, step: str, **wanted: str):
+        """The last record of a step, with its ``content`` and ``path``; None before the first."""
+        rows = self.finished().where(F.col("step") == step)
+        for column, value in wanted.items():
+            rows = rows.where(F.col(column) == value)
+        return rows.orderBy(F.desc("number")).first()
+
+    def table(self, record) -> DataFrame:
+        return self.spark.read.schema(record["columns"]).parquet(f"{self.folder}/{record['path']}")
+
+    def done(self, step: str, input: str, make: Callable[[], DataFrame]):
+        """The record of a step over this input, which runs only if there is none yet."""
+        found = self.newest(step, input=input)
+        if found is None:
+            made, path = make(), f"tables/{step}/{uuid.uuid4().hex}"
+            made.write.parquet(f"{self.folder}/{path}")
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in made.schema.fields)
+            content = content_of(self.spark.read.schema(columns).parquet(f"{self.folder}/{path}"))
+            number = (self.finished().agg(F.max("number")).first()[0] or 0) + 1
+            (self.spark.createDataFrame([(number, step, input, path, content, columns)], self.SCHEMA)
+             .coalesce(1).write.mode("append").parquet(f"{self.folder}/steps"))
+            found = self.newest(step, input=input)
+        return found
+
+
 def drop_tables(spark: SparkSession, names: Iterable[str]) -> None:
     """Drop the listed tables, ignoring names that do not exist."""
     for name in names:

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart import schemas
+from starmart.session import cut_lineage
 
 # One CSV field: a quoted field (doubled quotes inside) or an unquoted field
 # holding neither a comma nor a quote. Possessive repeats keep long fields and
@@ -180,7 +181,9 @@ def read_stage(spark: SparkSession, root: str, files: Sequence[str]) -> DataFram
     """
     if not files:
         raise ValueError("name at least one file")
-    lines = (spark.read.option("lineSep", "\n").text([f"{root.rstrip('/')}/{name}" for name in files])
+    # Spark cuts files by the cores it has at the time, so blocks and lines come from one scan, which is stored.
+    lines = cut_lineage(
+        spark.read.option("lineSep", "\n").text([f"{root.rstrip('/')}/{name}" for name in files])
              .select(F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_name").alias("file_name"),
                      F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_at"),
                      F.col("value").alias("line")))
@@ -190,7 +193,7 @@ def read_stage(spark: SparkSession, root: str, files: Sequence[str]) -> DataFram
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     shifts = blocks.select("_path", "_block", (
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
-    return lines.join(F.broadcast(shifts), ["_path", "_block"]).select(
+    return lines.join(shifts, ["_path", "_block"]).select(
         F.element_at(F.split("_path", "/"), -2).alias("folder"), "file_name",
         (F.col("_at") + F.col("_shift")).alias("line_no"), "line").where("line_no > 1")
 

@@ -31,6 +31,8 @@ def test_lines_keep_their_numbers_over_blocks_and_blank_lines(spark, tmp_path):
         for k, v in keys.items():
             spark.conf.set(k, v)
         df = S.read_stage(spark, f"{tmp_path}/*", ["genre.csv"])
+        # Files cut into other blocks meanwhile don't change the numbers.
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
         rows = df.collect()
         loaded = S.load_csv(spark, f"{tmp_path}/*", ["genre.csv"], schemas.GENRE, f"{tmp_path}/out")
     finally:

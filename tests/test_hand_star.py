@@ -101,7 +101,7 @@ def test_reports(store):
     fact, track = fact_of(store), dim_track_of(store)
     assert rows(reports.top_artists(fact, track, store["artist"]), "*") == [
         ("Aster", 2), ("Birch", 2), ("Cedar", 1)]
-    assert rows(reports.sales_by_year(fact, star.dim_date(store["invoice"])), "*") == [
+    assert rows(reports.sales_by_year(fact, star.year_keys(store["invoice"])), "*") == [
         (None, Decimal("25.00")), (2024, Decimal("10.00")), (2023, Decimal("4.99"))]
     assert rows(reports.genre_sales(fact, track, store["genre"]), "*") == [
         ("Folk", Decimal("9.98"), 2), ("Drone", Decimal("5.00"), 2)]
@@ -170,3 +170,21 @@ def test_catalog_writes(spark, store, tmp_path):
     assert spark.table("hand_catalog.genre").count() == 3
     with pytest.raises(ValueError):
         catalog.reset_database(spark, "")
+
+
+def test_stored_lines_join_their_invoices_without_a_shuffle(spark, store, tmp_path):
+    # Made-up lines: invoice 1 has most of them.
+    catalog.reset_database(spark, "hand_buckets", str(tmp_path / "db"))
+    lines = spark.range(3000).select(F.col("id").alias("InvoiceLineId"), F.when(F.col("id") % 3 > 0, 1).otherwise(
+        F.col("id")).cast("long").alias("InvoiceId"), F.lit(1).alias("UnitPrice"), F.lit(1).alias("Quantity"))
+    catalog.load_table(lines, "hand_buckets.invoiceline", "InvoiceId")
+    catalog.load_table(lines.select("InvoiceId").distinct().withColumn("Total", F.lit(1)), "hand_buckets.invoice", "InvoiceId")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = star.fact_sales(spark.table("hand_buckets.invoiceline"), spark.table("hand_buckets.invoice"))
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert fact.count() == 3000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
