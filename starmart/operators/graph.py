@@ -52,24 +52,26 @@ def follow_pointers(parents: DataFrame) -> DataFrame:
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex id of its connected component.
 
-    ``vertices`` has column ``id``; ``edges`` has ``src`` and ``dst`` (either
-    direction). Labels spread by repeated neighbour minimum until no label
-    changes.
+    ``vertices`` has column ``id``; ``edges`` has ``src`` and ``dst`` (either direction). Edges are
+    turned into stars in two alternating steps: each vertex links its larger neighbours to the smallest
+    vertex it knows, then its smaller ones. Rounds grow with the logarithm of the vertices, also on long chains.
     """
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = cut_lineage(both)
-    labels = cut_lineage(vertices.select("id", F.col("id").alias("label")).distinct())
+    links = edges.where("src != dst").select(
+        F.greatest("src", "dst").alias("id"), F.least("src", "dst").alias("to")).distinct()
+    links, before = cut_lineage(links), None
     while True:
-        offers = (both.join(labels.withColumnRenamed("id", "src"), "src")
-                  .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("_offer")))
-        updated = cut_lineage(labels.join(offers, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label"),
-            (F.col("_offer") < F.col("label")).alias("_changed")))
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("id", "label")
-        if changed == 0:
-            return labels
+        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("id", "to")), F.sum(F.hash("id", "to"))).first()
+        if now == before:
+            break
+        before = now
+        both = links.unionByName(links.select(F.col("to").alias("id"), F.col("id").alias("to")))
+        least = both.groupBy("id").agg(F.least("id", F.min("to")).alias("_least"))
+        links = both.where(F.col("to") > F.col("id")).join(least, "id").select(
+            F.col("to").alias("id"), F.col("_least").alias("to")).distinct()
+        least = links.groupBy("id").agg(F.min("to").alias("_least"))
+        links = cut_lineage(links.join(least, "id").where(F.col("to") != F.col("_least")).select(
+            F.col("to").alias("id"), F.col("_least").alias("to")).unionByName(least.withColumnRenamed("_least", "to")).distinct())
+    return cut_lineage(vertices.select("id").distinct().join(links, "id", "left").select("id", F.coalesce("to", "id").alias("label")))
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starmart.operators import graph
 from starmart.operators.graph import connected_components, follow_pointers, weighted_pagerank
 from starmart.operators.itemsets import frequent_itemsets, pair_counts
 from starmart.operators.keys import numbered_copies, with_dense_key
@@ -92,6 +93,17 @@ def test_connected_components_equal_union_find(spark):
     assert {r.id: r.label for r in got.collect()} == expected
 
 
+def test_long_chains_need_few_rounds(spark, monkeypatch):
+    ids = random.Random(6).sample(range(1000), 400)
+    cuts = []
+    cut = graph.cut_lineage
+    monkeypatch.setattr(graph, "cut_lineage", lambda df: cuts.append(1) or cut(df))
+    got = connected_components(spark.createDataFrame([(v,) for v in ids], "id long"),
+                               spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long"))
+    assert {r.label for r in got.collect()} == {min(ids)}
+    assert len(cuts) < 15
+
+
 def test_weighted_pagerank_solves_the_linear_system(spark):
     rnd = random.Random(9)
     edges = {(a, b): rnd.randint(1, 9) for a in range(12) for b in range(a + 1, 12) if rnd.random() < 0.4}
