@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +36,9 @@ from starmart.session import cut_lineage
 SHINGLE = 5
 CELLS = 1 << 20  # counters of the frequency table, 4 MB whatever the corpus
 REGION_SHINGLES = 4_000_000  # a region with more is joined by pairs of blocks
-MOST_BROADCAST = 500_000  # nodes
+FILTER_BITS = 1 << 27  # of the filter of sought documents, 16 MB whatever the corpus
+MOST_BROADCAST = 500_000  # pairs of two numbers
+TABLES_ADDED = 256  # frequency tables that one task adds up at once
 
 _BYTES = np.array([b + 33 if 0x41 <= b <= 0x5A else b + 1 for b in range(256)], np.uint64)
 _SPACE = np.array([b == 0x20 or 0x09 <= b <= 0x0D for b in range(256)])
@@ -110,7 +113,7 @@ def _node(shingles: np.ndarray) -> int | None:
 
 def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's set size and node; then how many shingles fell into each cell of the frequency table."""
-    names, cells = ["id", "copy", "size", "node", "part", "counts"], np.zeros(CELLS, np.int32)
+    names, cells = ["id", "copy", "size", "node", "part", "task", "counts"], np.zeros(CELLS, np.int32)
     for batch in batches:
         sizes, nodes, held = [], [], []
         for s in shingle_sets(batch.column(2)):
@@ -124,17 +127,43 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cells += np.bincount((np.concatenate(held) % CELLS).astype(np.int64), minlength=CELLS).astype(np.int32)
         none = pa.nulls(len(sizes), pa.int32())
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(
-            nodes, pa.int64()), none, pa.nulls(len(sizes), pa.binary())], names)
+            nodes, pa.int64()), none, none, pa.nulls(len(sizes), pa.binary())], names)
     parts = cells.reshape(64, -1)
     none = pa.nulls(len(parts), pa.int64())
     yield pa.RecordBatch.from_arrays([none, none, none, none, pa.array(range(len(parts)), pa.int32()), pa.array(
-        [p.tobytes() for p in parts], pa.binary())], names)
+        [TaskContext.get().partitionId()] * len(parts), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], names)
 
 
 def _added(table: pa.Table) -> pa.Table:
     total = sum(np.frombuffer(x.as_py(), np.int32).astype(np.int64) for x in table["counts"])
     ranks = np.minimum(total, np.iinfo(np.int32).max).astype(np.int32)
-    return pa.table({"part": table["part"][:1], "counts": pa.array([ranks.tobytes()], pa.binary())})
+    return pa.table({"part": table["part"][:1], "task": table["task"][:1], "counts": pa.array([ranks.tobytes()], pa.binary())})
+
+
+def _table(pieces: DataFrame) -> bytes:
+    """The frequency table of the corpus from the tables of all tasks, added up level by level; empty without any."""
+    tasks = (pieces.agg(F.max("task")).first()[0] or 0) + 1
+    while True:
+        pieces = pieces.withColumn("task", F.floor(F.col("task") / TABLES_ADDED).cast("int")).groupBy("part", "task").applyInArrow(
+            lambda t: _added(t), "part int, task int, counts binary")
+        tasks = -(-tasks // TABLES_ADDED)
+        if tasks == 1:
+            return b"".join(bytes(r["counts"]) for r in pieces.orderBy("part").collect())
+
+
+def _filter(ids: DataFrame) -> bytes:
+    """A bit for each hash ``bit`` in ``ids``, so that other documents can be left out where they are read."""
+    width = FILTER_BITS // 1024
+
+    def fill(table: pa.Table) -> pa.Table:
+        bits = np.zeros(width, np.uint8)
+        bits[table["bit"].to_numpy() % width] = 1
+        return pa.table({"part": table["part"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+
+    parts = ids.distinct().withColumn("part", F.floor(F.col("bit") / width).cast("int")).groupBy("part").applyInArrow(
+        fill, "part int, bits binary")
+    found = {r["part"]: bytes(r["bits"]) for r in parts.collect()}
+    return b"".join(found.get(part, bytes(width // 8)) for part in range(1024))
 
 
 def _prefix(size: int, percent: int) -> int:
@@ -247,14 +276,21 @@ def _links(docs: DataFrame, info: DataFrame, ranks: bytes, percent: int) -> Data
     wanted = cut_lineage(sized.join(blocks, "pivot").select("node", "one", F.explode(regions).alias("region"))
                          .groupBy("node").agg(F.first("one").alias("one"), F.collect_set("region").alias("regions")))
     side = wanted.select("node", "regions", "one.*").withColumnsRenamed({"id": "_id", "copy": "_copy"})
-    side = F.broadcast(side) if wanted.count() <= MOST_BROADCAST else side
+    bit = F.xxhash64("id", "copy").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("bit")
+    shared_bits = spark.sparkContext.broadcast(_filter(wanted.select("one.*").select(bit)))
 
-    def packed(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in texts:
-            yield pa.array([s.tobytes() for s in shingle_sets(batch)], pa.binary())
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(shared_bits.value, np.uint8)
+        for batch in batches:
+            at = batch.column(3).to_numpy()
+            batch = batch.filter(pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1))
+            if len(batch):
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(
+                    [s.tobytes() for s in shingle_sets(batch.column(2))], pa.binary())], ["id", "copy", "shingles"])
 
-    sets = docs.join(side, (docs["copy"] == side["_copy"]) & docs["id"].eqNullSafe(side["_id"])).select(
-        "node", "regions", F.arrow_udf(packed, "binary")("text").alias("shingles"))
+    # Texts stay where they are: what moves are the sets of documents that may have links.
+    found = docs.select("id", "copy", "text", bit).mapInArrow(packed, "id long, copy long, shingles binary")
+    sets = found.join(side, (found["copy"] == side["_copy"]) & found["id"].eqNullSafe(side["_id"]))
 
     def join(table: pa.Table) -> pa.Table:
         nodes, first = np.unique(table["node"].to_numpy(), return_index=True)
@@ -284,13 +320,12 @@ def _grouped(docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
     """
     docs = docs.select(F.col(key).cast("long").alias("id"), F.xxhash64(text).alias("copy"), F.col(text).alias("text"))
     surveyed = cut_lineage(docs.mapInArrow(
-        _survey, "id long, copy long, size long, node long, part int, counts binary"))
+        _survey, "id long, copy long, size long, node long, part int, task int, counts binary"))
     info = surveyed.where("part is null").select("id", "copy", "size", "node")
-    table = surveyed.where("part is not null").groupBy("part").applyInArrow(
-        lambda t: _added(t), "part int, counts binary").orderBy("part").collect()
+    table = _table(surveyed.where("part is not null").select("part", "task", "counts"))
     if not table:
         return info.select("id", "copy", "size", F.col("id").alias("group"), F.col("copy").alias("label"))
-    edges = cut_lineage(_links(docs, info, b"".join(bytes(r["counts"]) for r in table), percent))
+    edges = cut_lineage(_links(docs, info, table, percent))
     ends = edges.select(F.col("src").alias("id")).union(edges.select("dst")).distinct()
     labels = connected_components(ends, edges).withColumnRenamed("id", "node")
     nodes = info.where("node is not null").groupBy("node").agg(F.min("id").alias("_first"))
@@ -323,8 +358,9 @@ def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text",
     if not repeated:
         return kept
     pairs = shared.select(F.col("id").alias("_id"), F.col("_least").alias("_copy")).distinct()
-    once = _matched(kept, key, text, pairs, "left_semi").withColumn("_text", F.xxhash64(text)).dropDuplicates([key, "_text"])
-    return _matched(kept, key, text, pairs, "left_anti").unionByName(once.drop("_text"))
+    hashed = max(docs.columns, key=len) + "_hash"  # no column of the table has this name
+    once = _matched(kept, key, text, pairs, "left_semi").withColumn(hashed, F.xxhash64(text)).dropDuplicates([key, hashed])
+    return _matched(kept, key, text, pairs, "left_anti").unionByName(once.drop(hashed))
 
 
 def _matched(docs: DataFrame, key: str, text: str, pairs: DataFrame, how: str) -> DataFrame:

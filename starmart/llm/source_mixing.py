@@ -82,13 +82,13 @@ def thresholds(placed: DataFrame, goals: DataFrame) -> DataFrame:
         inside = _with_sources(placed, state.where("_open").select("source", "below", "_left"), n_sources).where(
             (F.col("place") >= F.col("below")) & (F.col("place") - F.col("below") < wide))
         buckets = inside.groupBy("source", "_left", F.shiftright("place", width.bit_length() - 1).alias("_bucket")).agg(
-            F.sum("size").alias("_size"), F.count_distinct("place").alias("_places"))
+            F.sum("size").alias("_size"), (F.min("place") == F.max("place")).alias("_single"))
         so_far = F.sum("_size").over(Window.partitionBy("source").orderBy("_bucket"))
         ends = (buckets.withColumn("_after", so_far).where(F.col("_after") > F.col("_left"))
-                .groupBy("source").agg(F.min_by(F.struct("_bucket", "_size", "_after", "_places"), "_bucket").alias("_end")))
+                .groupBy("source").agg(F.min_by(F.struct("_bucket", "_size", "_after", "_single"), "_bucket").alias("_end")))
         end, left = F.col("_end"), F.col("_left") - (F.col("_end")["_after"] - F.col("_end")["_size"])
         start = end["_bucket"] * width
-        last = (end["_places"] == 1) | F.lit(width == 1)
+        last = end["_single"] | F.lit(width == 1)
         ends = ends.withColumnRenamed("source", "_source")
         state = cut_lineage(state.join(ends, state["source"].eqNullSafe(ends["_source"]), "left").select(
             "source", "source_size", "target", "copies",

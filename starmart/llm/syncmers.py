@@ -1,9 +1,9 @@
 """Document fingerprints from closed syncmers.
 
-A text is read as a row of words. Of each run of three words, only those are
-anchors whose smallest word, by hash, stands at the start or the end. Whether a
+A text is read as a row of words. Of all runs of five words, only those are
+anchors whose smallest word, by hash, stands at the start or the end: two in five. Whether a
 run is an anchor depends on the run alone, so an edit moves or removes only the
-anchors that it touches. The fingerprint holds the anchors with the smallest
+anchors that it touches. Of any four neighbouring runs one at least is an anchor. The fingerprint holds the anchors with the smallest
 hashes, each with its position, and two fingerprints are compared by shared
 anchors that lie equally far apart in both texts.
 """
@@ -24,22 +24,25 @@ PLACE = (1 << PLACE_BITS) - 1
 NONE = (1 << 63) - 1
 
 
+RUN = 5  # words
+
+
 def anchors(text: Column) -> Column:
     """Every closed syncmer of a text as ``hash | position``, unsorted, with fillers for other runs.
 
-    Texts of one or two words have one anchor that covers them whole. NULL and
-    texts without words have none. Positions beyond 16.7 million are cut to that.
+    In texts of fewer than ten words all runs are anchors, and those of fewer than five
+    have one anchor that covers them whole. NULL and texts without words have none.
+    Positions beyond 16.7 million are cut to that.
     """
     def of(keys: Column) -> Column:
         def anchor(x: Column, i: Column) -> Column:
-            inner, last = F.get(keys, i + 1), F.get(keys, i + 2)
-            run = F.xxhash64(x, inner, last).bitwiseAND(F.lit(~PLACE)).bitwiseOR(
-                F.least(i, F.lit(PLACE)).cast("long"))
-            return F.when((inner >= x) | (inner >= last), run).otherwise(F.lit(NONE))
-
-        short = F.transform(F.slice(keys, 1, 1), lambda x: F.xxhash64(x, F.get(keys, F.lit(1))).bitwiseAND(
-            F.lit(~PLACE)))
-        return F.when(F.size(keys) < 3, short).otherwise(F.transform(keys, anchor))
+            run = [x, *[F.get(keys, i + j) for j in range(1, RUN)]]
+            closed = F.least(run[0], run[-1]) <= F.least(*run[1:-1])
+            mark = F.xxhash64(*run).bitwiseAND(F.lit(~PLACE)).bitwiseOR(F.least(i, F.lit(PLACE)).cast("long"))
+            return F.when(run[-1].isNotNull() & (closed | (F.size(keys) < 2 * RUN)), mark).otherwise(F.lit(NONE))
+
+        short = F.transform(F.slice(keys, 1, 1), lambda x: F.xxhash64(keys).bitwiseAND(F.lit(~PLACE)))
+        return F.when(F.size(keys) < RUN, short).otherwise(F.transform(keys, anchor))
 
     text = F.coalesce(text, F.lit(""))
     spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(text)

@@ -12,6 +12,7 @@ from collections import Counter
 
 import pytest
 import tiktoken
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -91,7 +92,11 @@ def test_rules_part_good_from_bad_without_labels(spark):
     assert quality_rules.keep_good(texts(spark, [])).count() == 0
 
 
-def test_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("limits", [{}, {"REGION_SHINGLES": 50, "TABLES_ADDED": 2, "FILTER_BITS": 1 << 13}])
+def test_groups_equal_brute_force(spark, monkeypatch, limits):
+    # Small limits lead to regions in blocks, sums in levels and a filter that lets much through.
+    for name, value in limits.items():
+        monkeypatch.setattr(jaccard_join, name, value)
     rng = random.Random(5)
     seeds = [[f"w{rng.randint(0, 300)}" for _ in range(n)] for n in (3, 6, 40, 40, 120, 120)]
     values = list(ODD)
@@ -120,7 +125,10 @@ def test_one_row_stays_of_rows_that_share_an_id(spark):
     long = " ".join(f"w{i}" for i in range(60))
     rows = [(1, long), (1, long), (1, long + " more"), (2, long), (1, "another text"), (3, "alone"), (3, "alone"),
             (4, ""), (4, ""), (None, ""), (None, ""), (None, "no id"), (None, "no id")]
-    kept = jaccard_join.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"_text": F.lit("x"), "node": F.lit(1)})
+    kept = jaccard_join.one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    kept = kept.collect()
     assert Counter((r["doc_id"], r["text"][:2]) for r in kept) == {
         (1, "w0"): 1, (1, "an"): 1, (3, "al"): 1, (4, ""): 1, (None, ""): 2, (None, "no"): 1}
 
@@ -233,6 +241,21 @@ def test_distrust_flows_back_along_links(spark):
                    4: ("", None, "allow"), 5: ("", None, "allow")}
 
 
+def test_anchors_equal_a_plain_search(spark):
+    rng = random.Random(8)
+    values = [" ".join(rng.choices("abcdefgh", k=n)) for n in [*range(14), 60, 200]] + ODD[:5]
+
+    def expected(text):
+        hashes = [xxhash.xxh64_intdigest(w, 42) for w in (text or "").split()]
+        hashes = [h - (h >> 63 << 64) for h in hashes]
+        runs = [hashes[i:i + 5] for i in range(len(hashes) - 4)]
+        return [0] * (0 < len(hashes) < 5) + [i for i, r in enumerate(runs) if len(hashes) < 10 or min(r[0], r[4]) <= min(r[1:4])]
+
+    found = texts(spark, values).select("text", F.filter(syncmers.anchors(F.col("text")), lambda x: x != syncmers.NONE).alias("marks"))
+    for row in found.collect():
+        assert [m & syncmers.PLACE for m in row["marks"]] == expected(row["text"]), row["text"]
+
+
 def test_fingerprints_tell_edits_from_other_texts(spark):
     rng = random.Random(7)
     a, b = (" ".join(f"{c}{rng.randint(0, 999)}" for _ in range(300)) for c in "ab")
