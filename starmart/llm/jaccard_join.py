@@ -261,7 +261,8 @@ def _links(docs: DataFrame, info: DataFrame, ranks: bytes, percent: int) -> Data
 
     keys = F.array(meets(2 * level, F.pow(F.lit(step), level)), meets(2 * level + 1, F.pow(F.lit(step), level + 1)),
                    meets(2 * level - 1, F.col("size") / step))
-    holders = cut_lineage(tokens.join(shared, "shingle").select("shingle", "node", F.explode(F.array_compact(keys)).alias("key")))
+    # Both joins move their rows at any size, as they must when the corpus is large.
+    holders = cut_lineage(tokens.join(shared.hint("merge"), "shingle").select("shingle", "node", F.explode(F.array_compact(keys)).alias("key")))
     pivots = (holders.groupBy("shingle", "key").agg(F.min("node").alias("pivot"), F.max("node").alias("_b"))
               .where("pivot != _b").drop("_b"))
     members = cut_lineage(holders.join(pivots, ["shingle", "key"]).select("pivot", "node").distinct())
@@ -290,7 +291,7 @@ def _links(docs: DataFrame, info: DataFrame, ranks: bytes, percent: int) -> Data
 
     # Texts stay where they are: what moves are the sets of documents that may have links.
     found = docs.select("id", "copy", "text", bit).mapInArrow(packed, "id long, copy long, shingles binary")
-    sets = found.join(side, (found["copy"] == side["_copy"]) & found["id"].eqNullSafe(side["_id"]))
+    sets = found.join(side.hint("merge"), (found["copy"] == side["_copy"]) & found["id"].eqNullSafe(side["_id"]))
 
     def join(table: pa.Table) -> pa.Table:
         nodes, first = np.unique(table["node"].to_numpy(), return_index=True)
