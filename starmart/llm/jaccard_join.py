@@ -26,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +36,7 @@ from starmart.session import cut_lineage
 SHINGLE = 5
 CELLS = 1 << 20  # counters of the frequency table, 4 MB whatever the corpus
 REGION_SHINGLES = 4_000_000  # a region with more is joined by pairs of blocks
-FILTER_BITS = 1 << 27  # of the filter of sought documents, 16 MB whatever the corpus
+FILTER_BITS = 1 << 27  # of each filter of sought shingles or documents, 16 MB whatever the corpus
 MOST_BROADCAST = 500_000  # pairs of two numbers
 TABLES_ADDED = 256  # frequency tables that one task adds up at once
 
@@ -152,7 +152,7 @@ def _table(pieces: DataFrame) -> bytes:
 
 
 def _filter(ids: DataFrame) -> bytes:
-    """A bit for each hash ``bit`` in ``ids``, so that other documents can be left out where they are read."""
+    """A bit for each hash ``bit`` in ``ids``, so that others can be left out where they are read."""
     width = FILTER_BITS // 1024
 
     def fill(table: pa.Table) -> pa.Table:
@@ -171,6 +171,11 @@ def _prefix(size: int, percent: int) -> int:
     return size - (percent * size + 99) // 100 + 1
 
 
+def _sought(bits: bytes, at: np.ndarray) -> np.ndarray:
+    """Whether the filter holds the hashes ``at``."""
+    return (np.frombuffer(bits, np.uint8)[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+
+
 class _Region:
     """Joins the sets of one region by pivots."""
 
@@ -227,8 +232,9 @@ def _links(docs: DataFrame, info: DataFrame, ranks: bytes, percent: int) -> Data
     """Pairs (``src``, ``dst``) of nodes that connect the nodes of each group."""
     spark = docs.sparkSession
     shared_ranks = spark.sparkContext.broadcast(ranks)
+    shift = 64 - FILTER_BITS.bit_length() + 1  # from a shingle to its bit in the filter
 
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rare(batches: Iterator[pa.RecordBatch], wanted: Broadcast | None = None) -> Iterator[pa.RecordBatch]:
         ranks, seen = np.frombuffer(shared_ranks.value, np.int32), set()
         for batch in batches:
             out: list[tuple] = []
@@ -237,19 +243,24 @@ def _links(docs: DataFrame, info: DataFrame, ranks: bytes, percent: int) -> Data
                 if node is None or node in seen:
                     continue
                 seen.add(node)
-                n = _prefix(len(s), percent)
-                out.append((s[np.argsort(ranks[(s % CELLS).astype(np.int64)], kind="stable")[:n]], node, len(s), n))
+                first = s[np.argsort(ranks[(s % CELLS).astype(np.int64)], kind="stable")[:_prefix(len(s), percent)]]
+                places = np.arange(len(first), dtype=np.int32)
+                if wanted:
+                    places = places[_sought(wanted.value, (first >> np.uint64(shift)).astype(np.int64))]
+                out.append((first[places], node, len(s), places))
             if out:
-                counts = [n for *_, n in out]
+                counts = [len(places) for *_, places in out]
                 yield pa.RecordBatch.from_arrays([
                     _long(np.concatenate([s for s, *_ in out])), pa.array(np.repeat([x[1] for x in out], counts)),
                     pa.array(np.repeat([x[2] for x in out], counts).astype(np.int32)),
-                    pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in counts]))],
+                    pa.array(np.concatenate([x[3] for x in out]))],
                     ["shingle", "node", "size", "place"])
 
-    tokens = docs.mapInArrow(rare, "shingle long, node long, size int, place int")
-    shared = (tokens.groupBy("shingle").agg(F.min("node").alias("_a"), F.max("node").alias("_b"))
-              .where("_a != _b").select("shingle"))
+    schema = "shingle long, node long, size int, place int"
+    shared = cut_lineage(docs.mapInArrow(rare, schema).groupBy("shingle").agg(F.min("node").alias("_a"), F.max("node").alias("_b"))
+                         .where("_a != _b").select("shingle"))
+    held = spark.sparkContext.broadcast(_filter(shared.select(F.shiftrightunsigned("shingle", shift).alias("bit"))))
+    tokens = docs.mapInArrow(lambda batches: rare(batches, held), schema)
     # Sets that link differ in size by the stated part at most. By classes of size, holders of a shingle meet
     # those of their own class, the next and the last one, if enough shingles follow in both to link.
     step = 100 / percent
@@ -281,10 +292,8 @@ def _links(docs: DataFrame, info: DataFrame, ranks: bytes, percent: int) -> Data
     shared_bits = spark.sparkContext.broadcast(_filter(wanted.select("one.*").select(bit)))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(shared_bits.value, np.uint8)
         for batch in batches:
-            at = batch.column(3).to_numpy()
-            batch = batch.filter(pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1))
+            batch = batch.filter(pa.array(_sought(shared_bits.value, batch.column(3).to_numpy())))
             if len(batch):
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(
                     [s.tobytes() for s in shingle_sets(batch.column(2))], pa.binary())], ["id", "copy", "shingles"])
