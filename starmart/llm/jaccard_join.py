@@ -26,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +36,7 @@ from starmart.session import cut_lineage
 SHINGLE = 5
 CELLS = 1 << 20  # counters of the frequency table, 4 MB whatever the corpus
 REGION_SHINGLES = 4_000_000  # a region with more is joined by pairs of blocks
-FILTER_BITS = 1 << 27  # of each filter of sought shingles or documents, 16 MB whatever the corpus
+FILTER_BITS = 1 << 27  # of the filter of sought documents, 16 MB whatever the corpus
 MOST_BROADCAST = 500_000  # pairs of two numbers
 TABLES_ADDED = 256  # frequency tables that one task adds up at once
 
@@ -152,7 +152,7 @@ def _table(pieces: DataFrame) -> bytes:
 
 
 def _filter(ids: DataFrame) -> bytes:
-    """A bit for each hash ``bit`` in ``ids``, so that others can be left out where they are read."""
+    """A bit for each hash ``bit`` in ``ids``, so that other documents can be left out where they are read."""
     width = FILTER_BITS // 1024
 
     def fill(table: pa.Table) -> pa.Table:
@@ -171,9 +171,32 @@ def _prefix(size: int, percent: int) -> int:
     return size - (percent * size + 99) // 100 + 1
 
 
-def _sought(bits: bytes, at: np.ndarray) -> np.ndarray:
-    """Whether the filter holds the hashes ``at``."""
-    return (np.frombuffer(bits, np.uint8)[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+def _sets(docs: DataFrame, side: DataFrame, few: bool) -> DataFrame:
+    """``side`` with the packed ``shingles`` of its documents. Texts stay where they are, however many there are.
+
+    A few documents are sought by a broadcast of ``side``. Of more, a filter of fixed size leaves
+    out most others, and the sets of the rest meet ``side`` in a shuffle.
+    """
+    spark = docs.sparkSession
+    bit = F.xxhash64("id", "copy").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("bit")
+    held = None if few else spark.sparkContext.broadcast(_filter(side.select(F.col("_id").alias("id"), F.col("_copy").alias("copy")).select(bit)))
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if held:
+                at = batch.column(3).to_numpy()
+                batch = batch.filter(pa.array((np.frombuffer(held.value, np.uint8)[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1))
+            if len(batch):
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(
+                    [s.tobytes() for s in shingle_sets(batch.column(2))], pa.binary())], ["id", "copy", "shingles"])
+
+    def matched(rows: DataFrame, others: DataFrame, how: str = "inner") -> DataFrame:
+        return rows.join(others, (rows["copy"] == others["_copy"]) & rows["id"].eqNullSafe(others["_id"]), how)
+
+    rows = docs.select("id", "copy", "text", bit)
+    if few:
+        rows, side = matched(rows, F.broadcast(side.select("_id", "_copy")), "left_semi"), F.broadcast(side)
+    return matched(rows.mapInArrow(packed, "id long, copy long, shingles binary"), side)
 
 
 class _Region:
@@ -232,9 +255,8 @@ def _links(docs: DataFrame, info: DataFrame, ranks: bytes, percent: int) -> Data
     """Pairs (``src``, ``dst``) of nodes that connect the nodes of each group."""
     spark = docs.sparkSession
     shared_ranks = spark.sparkContext.broadcast(ranks)
-    shift = 64 - FILTER_BITS.bit_length() + 1  # from a shingle to its bit in the filter
 
-    def rare(batches: Iterator[pa.RecordBatch], wanted: Broadcast | None = None) -> Iterator[pa.RecordBatch]:
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks, seen = np.frombuffer(shared_ranks.value, np.int32), set()
         for batch in batches:
             out: list[tuple] = []
@@ -243,24 +265,19 @@ def _links(docs: DataFrame, info: DataFrame, ranks: bytes, percent: int) -> Data
                 if node is None or node in seen:
                     continue
                 seen.add(node)
-                first = s[np.argsort(ranks[(s % CELLS).astype(np.int64)], kind="stable")[:_prefix(len(s), percent)]]
-                places = np.arange(len(first), dtype=np.int32)
-                if wanted:
-                    places = places[_sought(wanted.value, (first >> np.uint64(shift)).astype(np.int64))]
-                out.append((first[places], node, len(s), places))
+                n = _prefix(len(s), percent)
+                out.append((s[np.argsort(ranks[(s % CELLS).astype(np.int64)], kind="stable")[:n]], node, len(s), n))
             if out:
-                counts = [len(places) for *_, places in out]
+                counts = [n for *_, n in out]
                 yield pa.RecordBatch.from_arrays([
                     _long(np.concatenate([s for s, *_ in out])), pa.array(np.repeat([x[1] for x in out], counts)),
                     pa.array(np.repeat([x[2] for x in out], counts).astype(np.int32)),
-                    pa.array(np.concatenate([x[3] for x in out]))],
+                    pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in counts]))],
                     ["shingle", "node", "size", "place"])
 
-    schema = "shingle long, node long, size int, place int"
-    shared = cut_lineage(docs.mapInArrow(rare, schema).groupBy("shingle").agg(F.min("node").alias("_a"), F.max("node").alias("_b"))
-                         .where("_a != _b").select("shingle"))
-    held = spark.sparkContext.broadcast(_filter(shared.select(F.shiftrightunsigned("shingle", shift).alias("bit"))))
-    tokens = docs.mapInArrow(lambda batches: rare(batches, held), schema)
+    tokens = docs.mapInArrow(rare, "shingle long, node long, size int, place int")
+    shared = (tokens.groupBy("shingle").agg(F.min("node").alias("_a"), F.max("node").alias("_b"))
+              .where("_a != _b").select("shingle"))
     # Sets that link differ in size by the stated part at most. By classes of size, holders of a shingle meet
     # those of their own class, the next and the last one, if enough shingles follow in both to link.
     step = 100 / percent
@@ -272,8 +289,7 @@ def _links(docs: DataFrame, info: DataFrame, ranks: bytes, percent: int) -> Data
 
     keys = F.array(meets(2 * level, F.pow(F.lit(step), level)), meets(2 * level + 1, F.pow(F.lit(step), level + 1)),
                    meets(2 * level - 1, F.col("size") / step))
-    # Both joins move their rows at any size, as they must when the corpus is large.
-    holders = cut_lineage(tokens.join(shared.hint("merge"), "shingle").select("shingle", "node", F.explode(F.array_compact(keys)).alias("key")))
+    holders = cut_lineage(tokens.join(shared, "shingle").select("shingle", "node", F.explode(F.array_compact(keys)).alias("key")))
     pivots = (holders.groupBy("shingle", "key").agg(F.min("node").alias("pivot"), F.max("node").alias("_b"))
               .where("pivot != _b").drop("_b"))
     members = cut_lineage(holders.join(pivots, ["shingle", "key"]).select("pivot", "node").distinct())
@@ -288,19 +304,7 @@ def _links(docs: DataFrame, info: DataFrame, ranks: bytes, percent: int) -> Data
     wanted = cut_lineage(sized.join(blocks, "pivot").select("node", "one", F.explode(regions).alias("region"))
                          .groupBy("node").agg(F.first("one").alias("one"), F.collect_set("region").alias("regions")))
     side = wanted.select("node", "regions", "one.*").withColumnsRenamed({"id": "_id", "copy": "_copy"})
-    bit = F.xxhash64("id", "copy").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("bit")
-    shared_bits = spark.sparkContext.broadcast(_filter(wanted.select("one.*").select(bit)))
-
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(pa.array(_sought(shared_bits.value, batch.column(3).to_numpy())))
-            if len(batch):
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(
-                    [s.tobytes() for s in shingle_sets(batch.column(2))], pa.binary())], ["id", "copy", "shingles"])
-
-    # Texts stay where they are: what moves are the sets of documents that may have links.
-    found = docs.select("id", "copy", "text", bit).mapInArrow(packed, "id long, copy long, shingles binary")
-    sets = found.join(side.hint("merge"), (found["copy"] == side["_copy"]) & found["id"].eqNullSafe(side["_id"]))
+    sets = _sets(docs, side, wanted.count() <= MOST_BROADCAST)
 
     def join(table: pa.Table) -> pa.Table:
         nodes, first = np.unique(table["node"].to_numpy(), return_index=True)

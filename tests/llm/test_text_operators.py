@@ -92,7 +92,7 @@ def test_rules_part_good_from_bad_without_labels(spark):
     assert quality_rules.keep_good(texts(spark, [])).count() == 0
 
 
-@pytest.mark.parametrize("limits", [{}, {"REGION_SHINGLES": 50, "TABLES_ADDED": 2, "FILTER_BITS": 1 << 13}])
+@pytest.mark.parametrize("limits", [{}, {"REGION_SHINGLES": 50, "TABLES_ADDED": 2, "FILTER_BITS": 1 << 13, "MOST_BROADCAST": 0}])
 def test_groups_equal_brute_force(spark, monkeypatch, limits):
     # Small limits lead to regions in blocks, sums in levels and a filter that lets much through.
     for name, value in limits.items():
