@@ -57,8 +57,10 @@ def sales_by_year(fact: DataFrame, years: DataFrame, k: int = 5) -> DataFrame:
     ``years`` gives each year's range of date keys (:func:`starmart.plans.star.year_keys`): one
     row a year, whatever the data, so each line looks its year up where it is.
     """
-    dated = fact.join(F.broadcast(years), F.col("InvoiceLineId").between(F.col("first"), F.col("last")))
-    sums = dated.groupBy(F.col("year").alias("Year")).agg(F.sum("Total").cast(SUM_TYPE).alias("TotalSales"))
+    ranges = years.agg(F.collect_list(F.struct("first", "last", "year"))).scalar()
+    dated = (fact.select("InvoiceLineId", "Total", ranges.alias("_years")).select("InvoiceLineId", "Total", F.explode("_years").alias("_in"))
+             .where(F.col("InvoiceLineId").between(F.col("_in.first"), F.col("_in.last"))))
+    sums = dated.groupBy(F.col("_in.year").alias("Year")).agg(F.sum("Total").cast(SUM_TYPE).alias("TotalSales"))
     return top_k(sums, "TotalSales", k, "Year", measure_nulls_first=True)
 
 
