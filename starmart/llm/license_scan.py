@@ -106,6 +106,13 @@ NAMES = (
     *_names("mpl", "Mozilla Public License", "Mozilla Public Licence", versions=("1.0", "1.1", "2.0")),
     *(n for v in ("1.0", "1.1", "2.0") for n in _names(f"mpl-{v}", f"MPL {v}", f"MPL v{v}", f"MPL version {v}")),
     *_names("mpl-2.0", "MPLv2", "MPL2"),
+    *_names("epl", "Eclipse Public License", "Eclipse Public Licence", versions=("1.0", "2.0")),
+    *(n for v in ("1.0", "2.0") for n in _names(f"epl-{v}", f"EPL {v}", f"EPL v{v}")),
+    *_names("eupl", "EUPL", "European Union Public Licence", "European Union Public License", versions=("1.0", "1.1", "1.2")),
+    *_names("bsl-1.0", "Boost Software License", "Boost Software Licence", "BSL 1.0"),
+    *_names("artistic", "Artistic License", "Artistic Licence", versions=("1.0", "2.0")),
+    *_licence_called("zlib", "zlib"),
+    *_names("unlicense", "The Unlicense", "unlicense.org", "License Unlicense", "License Identifier Unlicense"),
     *_creative_commons(),
     *_names("cc0", "CC0", "CC Zero", "Creative Commons Zero"),
 )
@@ -127,6 +134,14 @@ NOTICES = (
     Notice("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0", ("cc by sa 4 0",)),
     Notice("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0", ("cc by nc 4 0",)),
     Notice("cc-by", "licensed under a Creative Commons Attribution License", ("creative commons attribution license",)),
+    Notice("isc", "distribute this software for any purpose with or without fee is hereby granted", ("with or without fee",)),
+    Notice("zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+           "held liable for any damages arising from the use of this software.", ("as is without any express or implied warranty",
+                                                                                  "in no event will the authors")),
+    Notice("bsl-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+           "and accompanying documentation covered by this license", ("person or organization", "accompanying documentation")),
+    Notice("unlicense", "This is free and unencumbered software released into the public domain.",
+           ("free and unencumbered software",)),
     Notice("cc0", "To the extent possible under law, the author has waived all copyright", ("waived all copyright",)),
     *NAMES,
 )

@@ -10,6 +10,7 @@ is reported at its place in the source.
 from __future__ import annotations
 
 import re
+import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 
@@ -75,6 +76,9 @@ FINDERS: dict[str, Callable[[str], Iterator[Span]]] = {
 LOOKS = "АВЕКМНОРСТХаеорсухіјѕԁΑΒΕΖΗΙΚΜΝΟΡΤΥΧοѵ"
 LATIN = "ABEKMHOPCTXaeopcyxijsdABEZHIKMNOPTYXov"
 PLAIN = {ord(a): b for a, b in zip(LOOKS, LATIN)} | {c: chr(c - 0xFEE0) for c in range(0xFF01, 0xFF5F)}
+# Digits of other scripts, and the letters and digits that Unicode keeps for formulas.
+PLAIN |= {c: str(unicodedata.decimal(chr(c))) for c in range(0x80, 0x10000) if chr(c).isdecimal()}
+PLAIN |= {c: plain for c in range(0x1D400, 0x1D800) if (plain := unicodedata.normalize("NFKC", chr(c))).isascii()}
 # Digits spelled in English, German, French and Spanish.
 SPELLED = {word: str(i) for words in (
     "zero one two three four five six seven eight nine", "null eins zwei drei vier fünf sechs sieben acht neun",
@@ -83,12 +87,14 @@ SPELLED = {word: str(i) for words in (
 
 _DIGIT = "(?:" + "|".join(sorted(SPELLED, key=len, reverse=True)) + ")"
 _BRACKETED = r"\s?[\[({{<]\s?{}\s?[\])}}>]\s?"
-DOT = _BRACKETED.format(r"(?:dot|\.)") + r"|(?<=[a-z0-9]) dot (?=[a-z0-9])"
+DOT = _BRACKETED.format(r"(?:dot|\.)") + r"|(?<=[a-z0-9])(?: dot |-dot-|_dot_)(?=[a-z0-9])"
 # A bare "at" counts only before a domain with a disguised dot: "look at example.com" is ordinary prose.
-AT = _BRACKETED.format("(?:at|@)") + rf"|(?<=[a-z0-9]) at (?=[a-z0-9-]+(?:\.[a-z0-9-]+)*(?:{DOT}))"
+AT = _BRACKETED.format("(?:at|@)") + rf"|(?<=[a-z0-9])(?: at |-at-|_at_)(?=[a-z0-9-]+(?:\.[a-z0-9-]+)*(?:{DOT}))"
 DISGUISE = re.compile(
     rf"(?P<digits>\b(?:plus[ -])?{_DIGIT}(?:[ ,.-]{{1,2}}{_DIGIT}){{6,}}\b)|(?P<at>{AT})|(?P<dot>{DOT})", re.IGNORECASE)
-LOOK_ALIKE = re.compile("[" + "".join(map(chr, PLAIN)) + "]")
+# Formula letters are one range: singly, they would make the search many times slower.
+LOOK_ALIKE = re.compile("[" + "".join(chr(c) for c in PLAIN if c < 0x10000) + "\U0001D400-\U0001D7FF]")
+PARTED_DOT = re.compile(" dot |-dot-|_dot_")
 BRACKETS = re.compile(r"[\[({<]\s?(?:at|@|dot|\.)\s?[\])}>]")
 
 
@@ -117,7 +123,7 @@ def may_hide(text: str) -> bool:
     It's true for every text in which ``DISGUISE`` or ``LOOK_ALIKE`` finds something.
     """
     lowered = _lowered(text)
-    if " dot " in lowered or BRACKETS.search(lowered) or not text.isascii() and LOOK_ALIKE.search(text):
+    if "dot" in lowered and PARTED_DOT.search(lowered) or BRACKETS.search(lowered) or not text.isascii() and LOOK_ALIKE.search(text):
         return True
     return sum(map(_SPELLED_PARTS.__contains__, _word_parts(lowered))) >= 7
 

@@ -156,6 +156,11 @@ def test_personal_data_keeps_source_places():
         "mail jane at mail.example dot com now": "email:5:33",
         "mail jane at mail dot example (dot) com now": "email:5:39",
         "look at example.com now": "",
+        "mail jane-at-example-dot-com now": "email:5:28",
+        "mail jane_at_mail_dot_example_dot_com now": "email:5:37",
+        "mail 𝗃𝖺𝗇𝖾@𝖾𝗑𝖺𝗆𝗉𝗅𝖾.𝖼𝗈𝗆 now": "email:5:21",
+        "call +٤٩ ١٢٣ ٤٥٦٧٨٩ now": "phone:5:19",
+        "a polka-dot-dress, at-home": "",
         "call five five five one two three four five six seven ok": "phone:5:53",
         "call (five five five one two three four)": "phone:6:39",
         "call “fünf fünf fünf eins zwei drei vier”!": "phone:6:40",
@@ -171,7 +176,7 @@ def test_personal_data_keeps_source_places():
 def test_the_quick_test_misses_no_disguise():
     rng = random.Random(8)
     parts = [*personal_data.SPELLED, "ſeven", "plus", "at", "dot", "@", "example", "word"]
-    marks = [*[" "] * 40, ", ", "-", ".", "(", ")", "[", "]", "“", "”", "\xa0", "/", "\n"]
+    marks = [*[" "] * 40, ", ", "-", "_", ".", "(", ")", "[", "]", "“", "”", "\xa0", "/", "\n"]
     hidden = 0
     for _ in range(20000):
         text = "".join(rng.choice(parts[:41] if rng.random() < 0.9 else parts) + rng.choice(marks)
@@ -210,6 +215,15 @@ def test_licences_are_found_at_their_words(spark):
     ("GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007", "gpl,gpl-3.0"),
     ("GNU Lesser General Public License v2.1", "gpl,lgpl-2.1"),
     ("Mozilla Public License, v. 1.1", "mpl-1.1"),
+    ("Eclipse Public License - v 2.0", "epl-2.0"),
+    ("Licensed under the EUPL v1.2", "eupl-1.2"),
+    ("Distributed under the Boost Software License, Version 1.0.", "bsl-1.0"),
+    ("the Artistic License 2.0", "artistic-2.0"),
+    ("SPDX-License-Identifier: Zlib", "zlib"),
+    ("This is free and unencumbered software released into the public domain.", "unlicense"),
+    ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided",
+     "isc"),
+    ("The zlib library and the eclipse were a boost; artistic licence", "artistic"),
     ("The Apache 2.4 server came with a license", ""),
 ])
 def test_bare_licence_names_are_found(text, labels):
