@@ -59,3 +59,9 @@ def test_dense_keys_sort_by_range_not_in_one_partition(spark, uncoalesced):
     assert "rangepartitioning" in sort_plan
     assert keyed.rdd.getNumPartitions() > 1
     assert sorted(r.n for r in keyed.collect()) == list(range(1, 10001))
+
+
+def test_buyers_of_a_track_are_sketched_in_proportion(spark):
+    text = plan_text(sales.approx_distinct_buyers_per_track_job(spark, sf_dir("sf0.001")))
+    assert "hll_sketch_agg" in text
+    assert "MS[1]" not in text  # registers of a fixed number for every track, however few its buyers
