@@ -65,3 +65,9 @@ def test_buyers_of_a_track_are_sketched_in_proportion(spark):
     text = plan_text(sales.approx_distinct_buyers_per_track_job(spark, sf_dir("sf0.001")))
     assert "hll_sketch_agg" in text
     assert "MS[1]" not in text  # registers of a fixed number for every track, however few its buyers
+
+
+def test_cube_makes_no_copies_of_invoices(spark):
+    text = plan_text(sales.sales_cube_job(spark, sf_dir("sf0.001")))
+    copies = [line for line in text.split("Physical Plan")[1].splitlines() if "Expand" in line]
+    assert copies and not any("InvoiceId" in line for line in copies)
