@@ -172,3 +172,16 @@ def test_expand_counts_restores_every_copy(spark):
     df = spark.createDataFrame([("a", 1), ("b", 5), ("c", 12)], "k string, n long")
     got = sorted(tuple(r) for r in expand_counts(df, "n", "i", chunk=4).collect())
     assert got == [("a", 1)] + [("b", i) for i in range(1, 6)] + [("c", i) for i in range(1, 13)]
+
+
+def test_weighted_pagerank_reads_its_edges_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(weight):
+        read.add(1)
+        return weight
+
+    edges = spark.createDataFrame([(0, i, 1.0) for i in range(1, 21)], "a long, b long, w double").withColumn(
+        "w", F.udf(noted, "double")("w"))
+    assert weighted_pagerank(edges).count() == 21
+    assert read.value == 20
