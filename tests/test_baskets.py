@@ -199,3 +199,13 @@ def test_heavy_buyers_add_no_offers_to_others(spark):
     got = models.track_recommendations(keyed).collect()
     assert Counter(Counter(r.CustomerId for r in got).values()) == {10: 301}
     assert not {(r.CustomerId, r.TrackId) for r in got} & set(rows)
+
+
+@pytest.mark.parametrize("block", [1000, 3])
+def test_tasks_that_join_baskets_grow_with_their_meetings(spark, block):
+    left = spark.range(4000).selectExpr("id div 4 as basket", "id % 4 as item")
+    right = left.withColumnRenamed("item", "other")
+    found = meet(left, right, block=block, per_task=200).withColumn("task", F.spark_partition_id())
+    held = [r["count"] for r in found.groupBy("task").count().collect()]
+    assert sum(held) == 16000
+    assert len(held) > 40 and max(held) < 1000
