@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starmart.operators import graph
+from starmart.operators import factors, graph
 from starmart.operators.graph import connected_components, follow_pointers, weighted_pagerank
 from starmart.operators.itemsets import frequent_itemsets, pair_counts
 from starmart.operators.keys import numbered_copies, with_dense_key
@@ -185,3 +185,35 @@ def test_weighted_pagerank_reads_its_edges_once(spark):
         "w", F.udf(noted, "double")("w"))
     assert weighted_pagerank(edges).count() == 21
     assert read.value == 20
+
+
+def test_best_new_items_equal_a_full_search(spark):
+    # Made-up vectors of small whole numbers, half of them zero: products are exact, and many scores tie.
+    rng = np.random.default_rng(5)
+    users, items = (rng.integers(0, 9, (n, 4)) * rng.integers(0, 2, (n, 4)) for n in (60, 900))
+    held = {(int(u), int(i)) for u, i in zip(rng.integers(0, 60, 4000), rng.integers(0, 900, 4000))} | {(7, i) for i in range(897)}
+
+    def vectors(rows):
+        return spark.createDataFrame([(i, [float(x) for x in row]) for i, row in enumerate(rows)], "id int, features array<float>")
+
+    got = factors.best_new_items(vectors(users), vectors(items), spark.createDataFrame(sorted(held), "user int, item int"),
+                                 5, cell_users=20, cell_items=300).collect()
+    assert len({(r.user, r.item) for r in got}) == len(got) and not {(r.user, r.item) for r in got} & held
+    for u in range(60):
+        scores = {i: float(users[u] @ items[i]) for i in range(900) if (u, i) not in held}
+        mine = [r for r in got if r.user == u]
+        assert all(r.score == scores[r.item] for r in mine)
+        assert sorted((r.score for r in mine), reverse=True)[:5] == sorted(scores.values(), reverse=True)[:5]
+
+
+def test_blocks_without_better_items_change_no_result():
+    rng = np.random.default_rng(6)
+    users, items = rng.gamma(0.5, 1, (40, 8)).astype("f4"), rng.gamma(0.5, 1, (3000, 8)).astype("f4")
+    items = items[np.argsort(-np.square(items).sum(axis=1))]
+    held = rng.integers(0, 40, 2000), np.sort(rng.integers(0, 300, 2000))
+    user, item, score = factors.best_new(users, items, held, 10, block=50)
+    full = users @ items.T
+    full[held] = -np.inf
+    assert np.array_equal(user, np.repeat(np.arange(40), 10))
+    assert np.allclose(score.reshape(40, 10), -np.sort(-full, axis=1)[:, :10])
+    assert np.allclose(full[user, item], score)
