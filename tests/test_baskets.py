@@ -209,3 +209,20 @@ def test_tasks_that_join_baskets_grow_with_their_meetings(spark, block):
     held = [r["count"] for r in found.groupBy("task").count().collect()]
     assert sum(held) == 16000
     assert len(held) > 40 and max(held) < 1000
+
+
+def test_sold_tracks_are_those_of_the_keyed_fact(spark):
+    lines = spark.createDataFrame(
+        [(1, 1, 5, None, 1), (1, 1, 5, None, 1), (2, 1, 5, None, 2), (3, 1, None, None, 1), (4, None, 5, None, 1), (5, 9, 6, None, 1), (6, 2, 6, None, 1)],
+        "InvoiceLineId long, InvoiceId long, TrackId long, UnitPrice decimal(10,2), Quantity long")
+    invoices = spark.createDataFrame([(1,), (1,), (2,), (3,), (None,)], "InvoiceId long")
+    got = sales.sold_tracks(lines, invoices, per_task=2)
+    assert sorted(map(str, got.collect())) == sorted(map(str, got.distinct().collect()))
+    assert {tuple(r) for r in got.collect()} == {(1, 5), (1, None), (2, 6)}
+
+
+def test_tasks_that_find_sold_tracks_grow_with_the_lines(spark):
+    lines = spark.range(30000).selectExpr("id div 3 as InvoiceId", "id % 50 as TrackId")
+    got = sales.sold_tracks(lines, lines.select("InvoiceId"), per_task=1000)
+    held = got.groupBy(F.spark_partition_id()).count().collect()
+    assert len(held) > 20 and max(r["count"] for r in held) < 3000

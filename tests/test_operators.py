@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import factors, graph
 from starmart.operators.graph import connected_components, follow_pointers, weighted_pagerank
-from starmart.operators.itemsets import frequent_itemsets, pair_counts
+from starmart.operators.itemsets import frequent_items, frequent_itemsets, pair_counts
 from starmart.operators.keys import numbered_copies, with_dense_key
 from starmart.operators.relational import expand_counts
 from starmart.operators.topn import top_n_per_group
@@ -217,3 +217,18 @@ def test_blocks_without_better_items_change_no_result():
     assert np.array_equal(user, np.repeat(np.arange(40), 10))
     assert np.allclose(score.reshape(40, 10), -np.sort(-full, axis=1)[:, :10])
     assert np.allclose(full[user, item], score)
+
+
+@pytest.mark.parametrize("few", [0, 100])
+def test_frequent_items_keep_their_baskets(spark, few):
+    rows = [(b, i) for b in range(200) for i in range(12) if i == 0 or (b * 7 + i) % (i + 1) == 0] + [(3, None), (4, 0)]
+    held = {i: {b for b, j in rows if j == i} for i in range(12)}
+    expected = sorted((b, i) for i, baskets in held.items() if len(baskets) >= 30 for b in baskets)
+    got = frequent_items(spark.createDataFrame(rows, "basket long, item long"), 30, few=few)
+    assert sorted(map(tuple, got.select("basket", "item").collect())) == expected
+
+
+def test_an_item_in_very_many_baskets_spreads_over_tasks(spark, uncoalesced):
+    rows = spark.range(20000).selectExpr("id as basket", "7L as item")
+    got = frequent_items(rows, 2, few=0).groupBy(F.spark_partition_id()).count().collect()
+    assert len(got) > 2 and max(r["count"] for r in got) < 15000
