@@ -77,16 +77,22 @@ def rows_of(content: str) -> int:
 def star_refresh_from_feed(sources: MergedSources, spark: SparkSession) -> DataFrame:
     """Rows of every source and star table before and after the deliveries, and whether it was rebuilt.
 
-    A star table is rebuilt only if the rows of a source it reads have changed.
+    A star table is rebuilt only if the rows of a source it reads have changed. Several are built at the same time.
     """
     out = []
     for name in schemas.SOURCES:
         before, after = sources.content.get(name, [f"{getattr(sources.given, name).count()}:"] * 2)
         out.append((name, rows_of(before), rows_of(after), sources.changed(name)))
-    for name, reads in refresh.STAR_READS.items():
+    stars = {}
+
+    def build(name: str) -> None:
+        reads = refresh.STAR_READS[name]
         before, after = [sources.record.done(name, sources.input(reads, merged), lambda: refresh.star_table(name, table))
                          for merged, table in ((False, lambda n: getattr(sources.given, n)), (True, sources.table))]
-        out.append((name, rows_of(before["content"]), rows_of(after["content"]), sources.changed(*reads)))
+        stars[name] = name, rows_of(before["content"]), rows_of(after["content"]), sources.changed(*reads)
+
+    refresh.run_concurrently([lambda name=name: build(name) for name in refresh.STAR_READS])
+    out += [stars[name] for name in refresh.STAR_READS]
     return spark.createDataFrame(out, "table_name string, rows_before long, rows_after long, rebuilt boolean")
 
 

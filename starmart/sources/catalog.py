@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from threading import Lock
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -155,7 +156,7 @@ class StepRecord:
 
     A step that has already ended with the same input isn't run again, so a stopped run goes on
     from its last finished table. Tables are written to folders of their own and count once they
-    are recorded.
+    are recorded. Different steps may run at the same time.
     """
 
     SCHEMA = "number long, step string, input string, path string, content string, columns string"
@@ -163,6 +164,7 @@ class StepRecord:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.recording = Lock()  # one step at a time adds to the files of the record
 
     def finished(self) -> DataFrame:
         """One row for each finished step and input."""
@@ -191,9 +193,10 @@ class StepRecord:
             made.write.parquet(f"{self.folder}/{path}")
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in made.schema.fields)
             content = content_of(self.spark.read.schema(columns).parquet(f"{self.folder}/{path}"))
-            number = (self.finished().agg(F.max("number")).first()[0] or 0) + 1
-            (self.spark.createDataFrame([(number, step, input, path, content, columns)], self.SCHEMA)
-             .coalesce(1).write.mode("append").parquet(f"{self.folder}/steps"))
+            with self.recording:
+                number = (self.finished().agg(F.max("number")).first()[0] or 0) + 1
+                (self.spark.createDataFrame([(number, step, input, path, content, columns)], self.SCHEMA)
+                 .coalesce(1).write.mode("append").parquet(f"{self.folder}/steps"))
             found = self.newest(step, input=input)
         return found
 

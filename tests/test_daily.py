@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart import schemas
+from starmart.sources import catalog
 from starmart.plans import daily, feeds, refresh, report_upkeep, reports, star
 from starmart.sources.tables import Sources
 from table_checks import assert_same_rows, norm_rows, sf_dir, spark_rows
@@ -88,3 +89,11 @@ def test_the_star_is_rebuilt_where_its_sources_changed(spark, landing, tmp_path,
     built.clear()
     assert_same_rows(spark_rows(daily.star_refresh_from_feed_job(spark, root, folder)), expected)
     assert built == []
+
+
+def test_steps_that_run_at_the_same_time_are_all_recorded(spark, tmp_path):
+    record = catalog.StepRecord(spark, str(tmp_path / "state"))
+    tables = {f"step{n}": spark.range(n).selectExpr("id", "nullif(id % 3, 0) as part") for n in range(8)}
+    refresh.run_concurrently([lambda name=name: record.done(name, "", lambda: tables[name]) for name in tables], workers=8)
+    assert {r.step: r.content for r in record.finished().collect()} == {n: catalog.content_of(t) for n, t in tables.items()}
+    assert all(record.table(record.newest(name)).exceptAll(t).isEmpty() for name, t in tables.items())
