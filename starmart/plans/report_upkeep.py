@@ -47,12 +47,17 @@ def _sums(rows: DataFrame, report: str, label: Column, n: Column, n_values: Colu
         F.lit(report).alias("report"), "label", *[F.col(c).cast(t).alias(c) for c, t in SUMS.items()])
 
 
-def _line_totals(lines: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Per line id: rows, known totals and their sum over the signed invoice rows of its invoice."""
+def _line_values(lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Per line and signed row of its invoice: rows, known totals and their sum."""
     return (lines.where("InvoiceLineId is not null").select("InvoiceLineId", "InvoiceId").join(invoices, "InvoiceId")
-            .groupBy("InvoiceLineId").agg(
-                F.sum("sign").alias("n"), F.sum(F.when(F.col("Total").isNotNull(), F.col("sign")).otherwise(0)).alias("n_values"),
-                F.coalesce(F.sum(F.col("Total") * F.col("sign")), F.lit(0)).alias("total")))
+            .select("InvoiceLineId", F.col("sign").alias("n"), F.when(F.col("Total").isNotNull(), F.col("sign")).otherwise(0).alias("n_values"),
+                    F.coalesce(F.col("Total") * F.col("sign"), F.lit(0)).alias("total")))
+
+
+def lines_of_tracks(lines: DataFrame, tracks: DataFrame, few: int = 1 << 20) -> DataFrame:
+    """Lines whose own id is also a track's. Up to ``few`` track ids are sent to where the lines lie."""
+    ids = tracks.select(F.col("TrackId").alias("InvoiceLineId")).distinct()
+    return lines.join(F.broadcast(ids) if ids.count() <= few else ids, "InvoiceLineId", "left_semi")
 
 
 def _by_year(lines: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -98,9 +103,9 @@ def cells(sources: MergedSources, table, base: DataFrame | None = None, old=None
     customers = signed(table("buyer"), old and old("buyer"), ["CustomerId", "Country"])
     if base is not None:
         invoices, customers = invoices.checkpoint(), customers.checkpoint()
-    lines = _line_totals(given.invoiceline, invoices)
-    tracks = star.dim_track_from(given).groupBy("TrackId", "Artist", "Genre").agg(F.count("*").alias("_times"))
-    named = lines.join(tracks, F.col("InvoiceLineId") == F.col("TrackId"))
+    tracks = star.dim_track_from(given).groupBy("TrackId", "Artist", "Genre").agg(F.count("*").alias("_times")).checkpoint()
+    sold = _line_values(lines_of_tracks(given.invoiceline, tracks), invoices).groupBy("InvoiceLineId").agg(*[F.sum(c).alias(c) for c in SUMS])
+    named = sold.join(tracks, F.col("InvoiceLineId") == F.col("TrackId")).checkpoint()
     parts = [_sums(invoices, YEARS, F.year("InvoiceDate"), F.col("sign"), F.lit(0), F.lit(0)),
              _sums(customers, "report_customers_by_country", F.col("Country"), F.col("sign"),
                    F.when(F.col("CustomerId").isNotNull(), F.col("sign")).otherwise(0), F.lit(0))]
@@ -110,11 +115,11 @@ def cells(sources: MergedSources, table, base: DataFrame | None = None, old=None
     years = parts[0] if base is None else _added([base, parts[0]])
     now, before = _ranges(years), [] if base is None else _ranges(base)
     schema = "first long, last long, year string, times int"
-    parts.append(_by_year(lines, spark.createDataFrame([(*r, 1) for r in now], schema)))
+    parts.append(_by_year(_line_values(given.invoiceline, invoices), spark.createDataFrame([(*r, 1) for r in now], schema)))
     borders = moved(before, now) if base is not None else []
     if borders:
         near = reduce(lambda a, b: a | b, [F.col("InvoiceLineId").between(*r[:2]) for r in borders])
-        parts.append(_by_year(_line_totals(given.invoiceline.where(near), signed(old("invoice"), None, ["InvoiceId", "Total"])),
+        parts.append(_by_year(_line_values(given.invoiceline.where(near), signed(old("invoice"), None, ["InvoiceId", "Total"])),
                               spark.createDataFrame(borders, schema)))
     return _added(parts if base is None else [base, *parts])
 

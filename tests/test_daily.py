@@ -97,3 +97,20 @@ def test_steps_that_run_at_the_same_time_are_all_recorded(spark, tmp_path):
     refresh.run_concurrently([lambda name=name: record.done(name, "", lambda: tables[name]) for name in tables], workers=8)
     assert {r.step: r.content for r in record.finished().collect()} == {n: catalog.content_of(t) for n, t in tables.items()}
     assert all(record.table(record.newest(name)).exceptAll(t).isEmpty() for name, t in tables.items())
+
+
+def test_yearly_sums_hold_no_entry_for_each_line(spark):
+    lines = spark.createDataFrame([(1, 10), (1, 10), (2, 10), (3, 11), (4, 99), (None, 10)], "InvoiceLineId long, InvoiceId long")
+    invoices = spark.sql("select * from values (10L, 2.50BD, 1), (10L, null, 1), (11L, 4.00BD, -1) as t(InvoiceId, Total, sign)")
+    ranges = spark.createDataFrame([(1, 2, "2020", 1), (3, 9, "2021", 2)], "first long, last long, year string, times int")
+    sums = report_upkeep._by_year(report_upkeep._line_values(lines, invoices), ranges)
+    assert_same_rows(spark_rows(sums.select("label", "n", "n_values", "total")), norm_rows([("2020", 6, 3, 7.5), ("2021", -2, -2, -8.0)]))
+    grouped = [x for x in sums._jdf.queryExecution().toString().splitlines() if "Aggregate" in x]
+    assert grouped and not any("[InvoiceLineId" in x for x in grouped)
+
+
+@pytest.mark.parametrize("few", [0, 1 << 20])
+def test_lines_of_tracks_keeps_every_repeat(spark, few):
+    lines = spark.createDataFrame([(1, 10), (1, 10), (2, 10), (7, 11), (None, 12)], "InvoiceLineId long, InvoiceId long")
+    tracks = spark.createDataFrame([(1, "a"), (1, "b"), (7, "a"), (None, "a")], "TrackId long, Artist string")
+    assert_same_rows(spark_rows(report_upkeep.lines_of_tracks(lines, tracks, few)), norm_rows([(1, 10), (1, 10), (7, 11)]))
