@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.plans import feeds, refresh
 from starmart.session import state_folder
-from starmart.sources.catalog import StepRecord, content_of
+from starmart.sources.catalog import StepRecord, content_of, size_of
 from starmart.sources.tables import Sources, source_version
 
 # Sources that deliveries change: key, columns, and the accepted rows of the deliveries.
@@ -87,7 +87,7 @@ def star_refresh_from_feed(sources: MergedSources, spark: SparkSession) -> DataF
 
     def build(name: str) -> None:
         reads = refresh.STAR_READS[name]
-        before, after = [sources.record.done(name, sources.input(reads, merged), lambda: refresh.star_table(name, table))
+        before, after = [sources.record.done(name, sources.input(reads, merged), lambda: refresh.star_table(name, table), size_of)
                          for merged, table in ((False, lambda n: getattr(sources.given, n)), (True, sources.table))]
         stars[name] = name, rows_of(before["content"]), rows_of(after["content"]), sources.changed(*reads)
 

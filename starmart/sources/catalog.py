@@ -143,6 +143,11 @@ class StoredTable:
         return self.spark.read.parquet(path)
 
 
+def size_of(df: DataFrame) -> str:
+    """A name for a table's number of rows only, which Parquet files state without being read."""
+    return f"{df.count()}:"
+
+
 def content_of(df: DataFrame) -> str:
     """A short name for the rows of a table: equal for equal rows in any order, repeats counted, NULLs equal."""
     present = F.concat(*[F.when(F.col(c).isNull(), "0").otherwise("1") for c in df.columns])
@@ -185,14 +190,17 @@ class StepRecord:
     def table(self, record) -> DataFrame:
         return self.spark.read.schema(record["columns"]).parquet(f"{self.folder}/{record['path']}")
 
-    def done(self, step: str, input: str, make: Callable[[], DataFrame]):
-        """The record of a step over this input, which runs only if there is none yet."""
+    def done(self, step: str, input: str, make: Callable[[], DataFrame], named: Callable[[DataFrame], str] = content_of):
+        """The record of a step over this input, which runs only if there is none yet.
+
+        ``named`` makes its ``content`` from the written rows.
+        """
         found = self.newest(step, input=input)
         if found is None:
             made, path = make(), f"tables/{step}/{uuid.uuid4().hex}"
             made.write.parquet(f"{self.folder}/{path}")
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in made.schema.fields)
-            content = content_of(self.spark.read.schema(columns).parquet(f"{self.folder}/{path}"))
+            content = named(self.spark.read.schema(columns).parquet(f"{self.folder}/{path}"))
             with self.recording:
                 number = (self.finished().agg(F.max("number")).first()[0] or 0) + 1
                 (self.spark.createDataFrame([(number, step, input, path, content, columns)], self.SCHEMA)

@@ -114,3 +114,9 @@ def test_lines_of_tracks_keeps_every_repeat(spark, few):
     lines = spark.createDataFrame([(1, 10), (1, 10), (2, 10), (7, 11), (None, 12)], "InvoiceLineId long, InvoiceId long")
     tracks = spark.createDataFrame([(1, "a"), (1, "b"), (7, "a"), (None, "a")], "TrackId long, Artist string")
     assert_same_rows(spark_rows(report_upkeep.lines_of_tracks(lines, tracks, few)), norm_rows([(1, 10), (1, 10), (7, 11)]))
+
+
+def test_a_step_can_be_recorded_with_its_number_of_rows_only(spark, tmp_path):
+    record = catalog.StepRecord(spark, str(tmp_path / "state"))
+    assert record.done("numbers", "", lambda: spark.range(5), catalog.size_of)["content"] == "5:"
+    assert record.done("numbers", "", lambda: 1 / 0, catalog.size_of)["content"] == "5:"
